@@ -109,9 +109,9 @@ def header_long(headers: ColumnOrName, name: str) -> Column:
     """Last header ``name`` as an 8-byte big-endian signed long (null if not 8 bytes)."""
     v = last_header(headers, name)
     unsigned = F.conv(F.hex(v), 16, 10).cast("decimal(20,0)")
-    signed = F.when(unsigned >= F.lit(2**63).cast("decimal(20,0)"), unsigned - F.lit(2**64).cast("decimal(20,0)")).otherwise(
-        unsigned
-    )
+    two63 = F.lit(str(2**63)).cast("decimal(20,0)")
+    two64 = F.lit(str(2**64)).cast("decimal(20,0)")
+    signed = F.when(unsigned >= two63, unsigned - two64).otherwise(unsigned)
     return F.when(F.octet_length(v) == 8, signed.cast("long"))
 
 
