@@ -31,7 +31,7 @@ _CHUNK = "_chunk"
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     value: Column,
     out: str,
     how: str = "sum",
@@ -40,16 +40,19 @@ def running_total(
 ) -> DataFrame:
     """Add ``out``: the running ``sum`` or ``max`` of ``value`` per key by ``order_col``.
 
-    ``order_col`` must be a long that is unique within a key (an offset, or
-    a time point after pre-aggregation).  ``chunk`` is the width of one
-    range of ``order_col``; each range is scanned by one task and the totals
-    of earlier ranges are added from a per-chunk summary.
+    ``order_col`` is a long (an offset, a time in micros), or a list whose
+    first column is that long and whose further columns break its ties; the
+    order must be total within a key.  ``chunk`` is the width of one range
+    of the first ordering column; each range is scanned by one task and the
+    totals of earlier ranges come from a per-chunk summary.
     """
     keys = list(keys)
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    order_col = order_cols[0]
     agg = {"sum": F.sum, "max": F.max}[how]
     with_chunk = df.withColumn(_CHUNK, F.floor(F.col(order_col) / F.lit(chunk)).cast("long")).withColumn("_v", value)
     upper = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*keys, _CHUNK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
+    local_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
     local = with_chunk.withColumn("_local", agg("_v").over(local_w))
 
     per_chunk = with_chunk.groupBy(*keys, _CHUNK).agg(agg("_v").alias("_chunk_total"))
