@@ -427,3 +427,35 @@ def distinct_diners_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct diners per restaurant and day."""
     (placed,) = _tables(spark, root, "placed_events")
     return reports.distinct_diners_approx(placed)
+
+
+def restaurant_courier_components(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery zones: restaurants connected through shared couriers."""
+    from plateflow.operators import graph
+
+    placed, status = _tables(spark, root, "placed_events", "status_events")
+    return graph.restaurant_courier_components(placed, status)
+
+
+def cancellation_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each open order gets cancelled, from a model trained on closed orders."""
+    from plateflow.operators import models
+
+    names = ("placed_events", "status_events", "cancel_events", "restaurants", "diners")
+    return models.cancellation_propensity(*_tables(spark, root, *names))
+
+
+def delivery_eta_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted delivery seconds for orders still in flight."""
+    from plateflow.operators import models
+
+    placed, status, cancelled, couriers = _tables(spark, root, "placed_events", "status_events", "cancel_events", "couriers")
+    return models.delivery_eta(placed, status, cancelled, couriers)
+
+
+def demand_forecast_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day hourly order forecast per restaurant."""
+    from plateflow.operators import models
+
+    (placed,) = _tables(spark, root, "placed_events")
+    return models.demand_forecast(models.hourly_orders(placed))
