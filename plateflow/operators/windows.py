@@ -181,3 +181,34 @@ def revenue_anomaly_windows(revenue: DataFrame, min_windows: int = 10, z_thresho
     return joined.filter(F.col("revenue").cast("double") > F.col("mean_revenue") + F.lit(z_threshold) * F.col("stddev_revenue")).select(
         "restaurant_id", "window_start", "revenue", "mean_revenue", "stddev_revenue", z.alias("z")
     )
+
+
+def restaurant_count_changelog(placed: DataFrame, chunk: str = "1 day") -> DataFrame:
+    """Every change of the per-restaurant count, one update per placed event.
+
+    Events are taken in record-time order (ties by partition, offset); each
+    carries the restaurant's count after it.  The running count is a
+    distributed prefix sum over time chunks, so the busiest restaurant is
+    still counted by many tasks.  The last update per restaurant equals
+    its all-time count.
+    """
+    rows = placed.filter(F.col("restaurant_id").isNotNull()).select(
+        "restaurant_id", "event_time", "partition", "offset", F.unix_micros("event_time").alias("_t")
+    )
+    counted = running_total(rows, ["restaurant_id"], ["_t", "partition", "offset"], F.lit(1).cast("long"), "order_count", "sum", True, duration_us(chunk))
+    return counted.select("restaurant_id", "event_time", "partition", "offset", F.col("order_count").cast("long").alias("order_count"))
+
+
+def placed_metrics() -> list[Column]:
+    """Health metrics of the placed stream: records, null amounts, amount total, test keys."""
+    return [
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("total_amount").isNull().cast("long")).cast("long").alias("null_amounts"),
+        F.sum("total_amount").cast("decimal(28,2)").alias("amount_total"),
+        F.sum(F.coalesce(F.col("key").startswith("test-"), F.lit(False)).cast("long")).cast("long").alias("test_keys"),
+    ]
+
+
+def stream_observation_metrics(placed: DataFrame) -> DataFrame:
+    """The placed-stream metrics over a whole table (one row)."""
+    return placed.agg(*placed_metrics())

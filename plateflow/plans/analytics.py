@@ -207,3 +207,40 @@ SELECT "partition", "offset", make_timestamp((t // 60000000) * 60000000) AS wind
        coalesce((t // 60000000) * 60000000 + 60000000 <= st, false) AS late
 FROM s
 """
+
+
+def restaurant_count_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Every update of the per-restaurant count, in record-time order."""
+    (placed,) = _tables(spark, root, "placed_events")
+    return windows.restaurant_count_changelog(placed)
+
+
+RESTAURANT_COUNT_CHANGELOG_SQL = """
+SELECT restaurant_id, event_time, "partition", "offset",
+       count(*) OVER (PARTITION BY restaurant_id ORDER BY event_time, "partition", "offset"
+                      ROWS UNBOUNDED PRECEDING) AS order_count
+FROM placed_events WHERE restaurant_id IS NOT NULL
+"""
+
+
+def stream_observation_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Records, null amounts, amount total and test keys of the placed stream."""
+    (placed,) = _tables(spark, root, "placed_events")
+    return windows.stream_observation_metrics(placed)
+
+
+STREAM_OBSERVATION_METRICS_SQL = """
+SELECT count(*) AS records, count(*) FILTER (WHERE total_amount IS NULL) AS null_amounts,
+       CAST(sum(total_amount) AS DECIMAL(28, 2)) AS amount_total,
+       count(*) FILTER (WHERE starts_with(key, 'test-')) AS test_keys
+FROM placed_events
+"""
+
+
+def session_stitch(spark: SparkSession, root: str) -> DataFrame:
+    """Session upserts and retractions from replaying the placed log in four arrival-ordered loads."""
+    from plateflow.operators import sessions
+    from plateflow.session import run_folder
+
+    (placed,) = _tables(spark, root, "placed_events")
+    return sessions.replay(placed, run_folder(spark, "session_stitch"), "5 minutes", 4)
