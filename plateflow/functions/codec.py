@@ -36,16 +36,19 @@ def wire_schema(kind: str) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def decode_payload(value: Column, kind: str) -> Column:
-    """Decode a binary JSON value into a typed struct with a ``reject_reason``.
+def parse_payload(value: Column, kind: str) -> Column:
+    """The JSON value parsed with the wire types of ``kind`` (corrupt-record column included)."""
+    return F.from_json(value.cast("string"), wire_schema(kind), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
-    ``kind`` is ``placed``, ``status`` or ``cancelled``.  The struct holds
-    the payload columns (snake_case) and ``reject_reason``; rejected records
-    keep whatever fields did decode, so callers must test the reason.
+
+def typed_payload(parsed: Column, value: Column, kind: str) -> Column:
+    """Typed payload struct with ``reject_reason`` from a :func:`parse_payload` column.
+
+    Keep the parse in its own projection (``withColumn``) before calling
+    this: the checks read the parsed struct many times, and a separate
+    column lets the optimiser parse each record once.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, wire_schema(kind), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-
     typed = {}
     checks = [
         (value.isNull(), "null value"),
@@ -76,6 +79,34 @@ def decode_payload(value: Column, kind: str) -> Column:
     return F.struct(*[v.alias(k) for k, v in typed.items()], reason.alias("reject_reason"))
 
 
+def decode_payload(value: Column, kind: str) -> Column:
+    """Decode a binary JSON value into a typed struct with a ``reject_reason``.
+
+    ``kind`` is ``placed``, ``status`` or ``cancelled``.  The struct holds
+    the payload columns (snake_case) and ``reject_reason``; rejected records
+    keep whatever fields did decode, so callers must test the reason.  For
+    large inputs prefer :func:`parse_payload` in one projection followed by
+    :func:`typed_payload`, which parses each value once.
+    """
+    return typed_payload(parse_payload(value, kind), value, kind)
+
+
+def decode_column(df, value_col: str, kind: str, out: str, when: Column | None = None):
+    """Add ``out``: the decoded payload of ``value_col`` (parsed once per row).
+
+    ``when`` limits parsing to the rows that need it; other rows get null.
+    """
+    parsed = parse_payload(F.col(value_col), kind)
+    if when is not None:
+        parsed = F.when(when, parsed)
+    tmp = f"_parsed_{out}"
+    staged = df.withColumn(tmp, parsed)
+    typed = typed_payload(F.col(tmp), F.col(value_col), kind)
+    if when is not None:
+        typed = F.when(when, typed)
+    return staged.withColumn(out, typed).drop(tmp)
+
+
 def encode_payload(kind: str, money_scale: int = 2) -> Column:
     """JSON text of a typed event row: camelCase fields, nulls kept.
 
