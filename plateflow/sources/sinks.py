@@ -64,7 +64,8 @@ def latest_per_key(changelog: DataFrame, keys: Sequence[str], order: Sequence[st
     value_cols = [c for c in changelog.columns if c not in set(keys) | set(order)]
     marked = changelog.withColumn("_dead", tombstone if tombstone is not None else F.lit(False))
     latest = marked.groupBy(*keys).agg(F.max(F.struct(*order, *value_cols, "_dead")).alias("_last"))
-    return latest.filter(~F.col("_last._dead")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in list(order) + value_cols])
+    out = [F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in changelog.columns]
+    return latest.filter(~F.col("_last._dead")).select(*out)
 
 
 def publish_version(df: DataFrame, table_path: str, partition_by: Sequence[str] = ()) -> str:

@@ -196,3 +196,56 @@ def start_observed_passthrough(placed: DataFrame, out: str, checkpoint: str, nam
 def key_text(log: DataFrame) -> DataFrame:
     """Log records with their key as text (for sinks that key by string)."""
     return log.withColumn("key_text", utf8_text("key"))
+
+
+def start_table_upserts(
+    aggregate: DataFrame,
+    table: str,
+    keys: list[str],
+    order: list[str],
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Upsert each micro-batch's changed rows of a streaming aggregate into a versioned table.
+
+    The aggregate runs in update mode, so a batch carries only the keys it
+    changed; :func:`plateflow.sources.sinks.upsert` merges them (newest by
+    ``order`` wins) and publishes a new version.  A batch replayed after a
+    crash merges the same rows again, which leaves the table unchanged.
+    """
+    from plateflow.sources.sinks import upsert
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        upsert(df.sparkSession, table, df, keys, order)
+
+    return _start(aggregate.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
+def start_order_state(
+    placed: DataFrame,
+    status: DataFrame,
+    cancelled: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Maintain the order state table from the three event streams.
+
+    State holds one row per order id; for long runs, bound it by running
+    the job on a schedule with ``availableNow`` and a fresh checkpoint per
+    period, since the table already holds earlier orders.
+    """
+    from plateflow.operators.lifecycle import order_current_state
+
+    return start_table_upserts(order_current_state(placed, status, cancelled), table, ["order_id"], ["last_event_time"], checkpoint, trigger)
+
+
+def start_status_dedup(status: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the first delivery of each (order, transition) as a changelog; compact by ``batch_id``."""
+    return start_changelog(events.status_dedup(status), out, checkpoint, trigger)
+
+
+def start_dead_letter_report(log: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Report each dead letter once; the checkpoint acknowledges it after it is written."""
+    report = L.dead_letter_inspect(log)
+    return _start(report.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)

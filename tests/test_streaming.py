@@ -160,3 +160,39 @@ def test_session_stitch_stream_ends_at_batch_sessions(spark, tmp_path):
     q.awaitTermination()
     final = stitching.current_sessions(spark, str(tmp_path / "state"))
     assert rows(final) == rows(windows.customer_session_spend(placed))
+
+
+def test_order_state_stream_upserts_final_state(spark, tmp_path):
+    from plateflow.operators import lifecycle
+    from plateflow.sources.sinks import read_current
+
+    root = small()
+    placed, status, cancelled = (read_table(spark, root, n) for n in ("placed_events", "status_events", "cancel_events"))
+    stage(status, str(tmp_path / "status"), 3)
+    q = streams.start_order_state(
+        stream_table(spark, root, "placed_events"),
+        file_stream(spark, str(tmp_path / "status"), status.schema),
+        stream_table(spark, root, "cancel_events"),
+        str(tmp_path / "state"),
+        str(tmp_path / "ck"),
+    )
+    q.awaitTermination()
+    got = read_current(spark, str(tmp_path / "state"))
+    assert rows(got) == rows(lifecycle.order_current_state(placed, status, cancelled))
+
+
+def test_status_dedup_stream_compacts_to_batch(spark, tmp_path):
+    status = read_table(spark, small(), "status_events")
+    stage(status, str(tmp_path / "src"), 3)
+    q = streams.start_status_dedup(file_stream(spark, str(tmp_path / "src"), status.schema), str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    log = read_batches(spark, str(tmp_path / "out"))
+    final = latest_per_key(log, ["order_id", "previous_status", "new_status"], ["batch_id"]).drop("batch_id")
+    assert rows(final.select(*events.status_dedup(status).columns)) == rows(events.status_dedup(status))
+
+
+def test_dead_letter_report_stream(spark, tmp_path):
+    root = small()
+    q = streams.start_dead_letter_report(stream_table(spark, root, "topic_log"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(L.dead_letter_inspect(read_table(spark, root, "topic_log")))
