@@ -196,3 +196,19 @@ def test_dead_letter_report_stream(spark, tmp_path):
     q = streams.start_dead_letter_report(stream_table(spark, root, "topic_log"), str(tmp_path / "out"), str(tmp_path / "ck"))
     q.awaitTermination()
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(L.dead_letter_inspect(read_table(spark, root, "topic_log")))
+
+
+def test_sliding_pickups_stream_equals_batch(spark, tmp_path):
+    from plateflow.streaming.sliding import courier_pickups_sliding_stream
+
+    status = read_table(spark, small(), "status_events")
+    src = str(tmp_path / "src")
+    stage(status, src, 3, order="event_time")
+    # A far-future pickup by a made-up courier moves the watermark past every real window.
+    far = dt.datetime(2030, 1, 1)
+    spark.createDataFrame([("o", far, 0, 0, "o", "READY", "PICKED_UP", far, "sentinel-courier")], S.STATUS).write.mode("append").parquet(src)
+    out = courier_pickups_sliding_stream(file_stream(spark, src, S.STATUS), "1 hour")
+    q = out.writeStream.format("parquet").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert rows(got) == rows(windows.courier_pickups_sliding(status))
