@@ -25,14 +25,19 @@ def windowed_aggregate(
     aggs: Sequence[Column],
     size: str,
     time_col: str = "event_time",
+    session: bool = False,
 ) -> DataFrame:
-    """A fold per key and tumbling window: ``groupBy(keys, window).agg(aggs)``.
-
-    Spark's partial and final aggregation play the part of the adder and
-    merger; output has the keys, ``window_start``, ``window_end`` and the
-    aggregates.
+    """A fold per key and window: ``groupBy(keys, window).agg(aggs)``.
+
+    ``size`` is the tumbling window length, or the inactivity gap when
+    ``session`` is true (Spark session windows; they end one gap after the
+    last event).  Spark's partial and final aggregation play the part of the
+    adder and merger; output has the keys, ``window_start``, ``window_end``
+    and the aggregates.  For per-customer sessions over large tables prefer
+    :func:`customer_session_spend`, which never puts one key in one task.
     """
-    grouped = events.groupBy(*keys, F.window(time_col, size).alias("w")).agg(*aggs)
+    window = F.session_window(time_col, size) if session else F.window(time_col, size)
+    grouped = events.groupBy(*keys, window.alias("w")).agg(*aggs)
     return grouped.select(
         *keys,
         F.col("w.start").alias("window_start"),

@@ -244,3 +244,24 @@ def start_dead_letter_report(log: DataFrame, out: str, checkpoint: str, trigger:
     """Report each dead letter once; the checkpoint acknowledges it after it is written."""
     report = L.dead_letter_inspect(log)
     return _start(report.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
+
+
+def start_batch_revenue(log: DataFrame, out: str, checkpoint: str, prefix: str = "test-", trigger: dict | None = None) -> StreamingQuery:
+    """Count and revenue of each micro-batch of forwarded placed orders.
+
+    Read the log with a bound per trigger (``maxOffsetsPerTrigger`` on
+    Kafka, ``maxFilesPerTrigger`` on files) to cap the batch size; each
+    batch's totals go to ``<out>/batch_id=n``.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        forwarded = events.drop_test_keys(df.filter(F.col("topic") == "food.orders.placed"), prefix)
+        decoded = L.decode_log(forwarded, ["food.orders.placed"]).filter(
+            F.col("reject_reason").isNull() & F.col("placed.total_amount").isNotNull()
+        )
+        totals = decoded.agg(
+            F.count(F.lit(1)).alias("batch_size"), F.sum("placed.total_amount").cast("decimal(28,2)").alias("total_revenue")
+        )
+        totals.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(log.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -212,3 +212,31 @@ def test_sliding_pickups_stream_equals_batch(spark, tmp_path):
     q.awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out"))
     assert rows(got) == rows(windows.courier_pickups_sliding(status))
+
+
+def test_batch_revenue_stream_adds_up(spark, tmp_path):
+    from plateflow.plans import log_jobs
+
+    root = small()
+    log = read_table(spark, root, "topic_log")
+    stage(log, str(tmp_path / "src"), 3, order="timestamp")
+    q = streams.start_batch_revenue(file_stream(spark, str(tmp_path / "src"), log.schema), str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = read_batches(spark, str(tmp_path / "out")).agg(F.sum("batch_size"), F.sum("total_revenue")).first()
+    want = log_jobs.batch_revenue(spark, root).agg(F.sum("batch_size"), F.sum("total_revenue")).first()
+    assert tuple(got) == tuple(want)
+
+
+def test_text_records_round_trip(spark):
+    from plateflow.sources.log import text_records
+
+    df = spark.createDataFrame([("order-1", "placed"), (None, ""), ("k", " padded ")], "k string, v string")
+    recs = text_records(df, "intro.events", "v", "k").withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long"))
+    back = L.text_messages(recs.withColumn("timestamp", F.current_timestamp()))
+    assert sorted(((r.key, r.message) for r in back.collect()), key=repr) == sorted([("order-1", "placed"), (None, ""), ("k", " padded ")], key=repr)
+
+
+def test_session_windowed_aggregate_matches_sessions(spark):
+    placed = read_table(spark, small(), "placed_events").filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull())
+    generic = windows.windowed_aggregate(placed, ["customer_id"], [F.sum("total_amount").alias("spend")], "5 minutes", session=True)
+    assert generic.count() == windows.customer_session_spend(placed).count()
