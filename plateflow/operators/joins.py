@@ -134,4 +134,29 @@ def request_reply_match(log: DataFrame, timeout: str = "10 seconds") -> DataFram
         F.col("best.r_offset").alias("reply_offset"),
         F.floor((F.col("best.r_t") - F.col("q_t")) / F.lit(1000)).cast("long").alias("latency_ms"),
         matched.alias("matched"),
+        F.timestamp_micros("q_t").alias("request_time"),
+    )
+
+
+def reply_latency_daily(matches: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of request: requests, matched replies, timeouts and approximate latency quantiles."""
+    from plateflow.functions.columns import utc_date
+
+    q = F.percentile_approx(F.when(F.col("matched"), F.col("latency_ms")), [0.5, 0.9], accuracy)
+    return (
+        matches.groupBy(utc_date("request_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum(F.col("matched").cast("long")).cast("long").alias("matched"),
+            q.alias("_q"),
+        )
+        .select(
+            "day",
+            "requests",
+            "matched",
+            (F.col("requests") - F.col("matched")).alias("timed_out"),
+            ((F.col("requests") - F.col("matched")) / F.col("requests")).alias("timeout_share"),
+            F.col("_q")[0].cast("double").alias("p50_latency_ms"),
+            F.col("_q")[1].cast("double").alias("p90_latency_ms"),
+        )
     )

@@ -366,3 +366,24 @@ def distinct_diners_approx(placed: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("restaurant_id", utc_date("event_time").alias("day")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("diners_approx")
     )
+
+
+def restaurant_prep_time_quantiles(placed: DataFrame, status: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of kitchen time (first ACCEPTED to first READY) per restaurant.
+
+    Orders are deduplicated placed orders with a restaurant; an order counts
+    when it reached both statuses and READY is not before ACCEPTED.
+    """
+    from plateflow.operators.lifecycle import first_reached
+
+    orders = placed_dedup(placed).filter(F.col("restaurant_id").isNotNull()).select("order_id", "restaurant_id")
+    firsts = first_reached(placed, status).select("order_id", "ACCEPTED", "READY")
+    prep = (
+        orders.join(firsts, "order_id")
+        .filter(F.col("ACCEPTED").isNotNull() & F.col("READY").isNotNull() & (F.col("READY") >= F.col("ACCEPTED")))
+        .select("restaurant_id", seconds_between("READY", "ACCEPTED").alias("prep_seconds"))
+    )
+    q = F.percentile_approx("prep_seconds", [0.5, 0.9], accuracy)
+    return prep.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
+        "restaurant_id", "orders", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds")
+    )

@@ -84,7 +84,12 @@ FROM l WHERE t - p > 60000000
 
 def request_reply_match(spark: SparkSession, root: str) -> DataFrame:
     """Each order request paired with its reply, or a timeout."""
-    return joins.request_reply_match(_log(spark, root), "10 seconds")
+    return joins.request_reply_match(_log(spark, root), "10 seconds").drop("request_time")
+
+
+def reply_latency_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily request count, timeouts and reply latency quantiles of the request/reply exchange."""
+    return joins.reply_latency_daily(joins.request_reply_match(_log(spark, root), "10 seconds"))
 
 
 REQUEST_REPLY_MATCH_SQL = """

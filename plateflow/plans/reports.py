@@ -459,3 +459,9 @@ def demand_forecast_hourly(spark: SparkSession, root: str) -> DataFrame:
 
     (placed,) = _tables(spark, root, "placed_events")
     return models.demand_forecast(models.hourly_orders(placed))
+
+
+def restaurant_prep_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Kitchen time quantiles per restaurant, to spot slow kitchens."""
+    placed, status = _tables(spark, root, "placed_events", "status_events")
+    return reports.restaurant_prep_time_quantiles(placed, status)

@@ -181,3 +181,47 @@ def test_demand_forecast_beats_zero_on_held_out_day(spark):
         F.avg((F.col("orders") - F.col("forecast_orders")) ** 2).alias("m"), F.avg(F.col("orders") ** 2).alias("z")
     ).first()
     assert err["m"] < err["z"]
+
+
+def _within_rank(vals, q, v):
+    n = len(vals)
+    ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
+    return ranks and any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_prep_time_quantiles(spark, scale):
+    root = tables(scale)
+    con = duck(root)
+    rows = con.execute(
+        """
+        WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time, "partition", "offset") rn
+                                  FROM placed_events WHERE order_id IS NOT NULL) WHERE rn = 1 AND restaurant_id IS NOT NULL),
+        f AS (SELECT order_id, min(event_time) FILTER (WHERE new_status = 'ACCEPTED') a, min(event_time) FILTER (WHERE new_status = 'READY') r
+              FROM (SELECT order_id, new_status, event_time FROM status_events UNION ALL
+                    SELECT order_id, 'PLACED', event_time FROM placed_events) GROUP BY order_id)
+        SELECT d.restaurant_id, (epoch_us(f.r) - epoch_us(f.a)) / 1e6 FROM d JOIN f USING (order_id)
+        WHERE f.a IS NOT NULL AND f.r IS NOT NULL AND f.r >= f.a
+        """
+    ).fetchall()
+    exact = collections.defaultdict(list)
+    for r, s in rows:
+        exact[r].append(s)
+    got = reports.restaurant_prep_time_quantiles(spark, root).collect()
+    assert {r.restaurant_id for r in got} == set(exact)
+    for r in got:
+        vals = sorted(exact[r.restaurant_id])
+        assert r.orders == len(vals)
+        assert _within_rank(vals, 0.5, r.p50_seconds) and _within_rank(vals, 0.9, r.p90_seconds)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reply_latency_daily(spark, scale):
+    from plateflow.plans import log_jobs
+
+    root = tables(scale)
+    matches = log_jobs.request_reply_match(spark, root).collect()
+    daily = log_jobs.reply_latency_daily(spark, root).collect()
+    assert sum(r.requests for r in daily) == len(matches)
+    assert sum(r.matched for r in daily) == sum(1 for m in matches if m.matched)
+    assert all(r.timed_out == r.requests - r.matched for r in daily)
