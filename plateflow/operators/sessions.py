@@ -101,6 +101,6 @@ def replay(placed: DataFrame, out: str, gap: str = "5 minutes", loads: int = 4)
     for load in range(loads):
         new_state, change = stitch(state, rows.filter(F.col("_load") == F.lit(load)), gap)
         change.withColumn("load_no", F.lit(load)).write.mode("append").parquet(f"{out}/changes")
-        new_state.repartition(parts, "customer_id").write.mode("overwrite").parquet(f"{out}/state/{load}")
+        new_state.repartition(parts, "customer_id").write.mode("errorifexists").parquet(f"{out}/state/{load}")
         state = spark.read.parquet(f"{out}/state/{load}")
     return spark.read.parquet(f"{out}/changes")

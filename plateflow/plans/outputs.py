@@ -1,10 +1,11 @@
 """Jobs that write their results: daily tables, upserts, log layouts and topic outputs.
 
 Each takes ``(spark, tables_dir, out)`` where ``out`` is the target folder,
-and returns what it wrote (or a small report of it).  Writes are either
-atomic (a new version published by a pointer, or one Spark job whose files
-are committed together) or idempotent (a rerun replaces what the previous
-run wrote), so a job that fails midway can simply be run again.
+and returns what it wrote (or a small report of it).  Every output is
+published as a new version of a table under ``out`` (see
+:func:`plateflow.sources.sinks.publish_version`): readers see the previous
+version until the new one has fully committed, a failed run leaves nothing
+visible, and a rerun simply publishes again.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def write_restaurant_daily_kpis(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Recompute the daily KPIs and overwrite only the days they cover."""
+    """Recompute the daily KPIs and replace only the days they cover."""
     placed, status, cancelled = _read(spark, root, "placed_events", "status_events", "cancel_events")
     kpis = reports.restaurant_daily_kpis(placed, status, cancelled)
-    sinks.overwrite_days(kpis, out, "day")
-    return spark.read.parquet(out)
+    sinks.replace_days(kpis, out, "day")
+    return sinks.read_days(spark, out, "day")
 
 
 def upsert_customer_summary(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -61,8 +62,8 @@ def write_keyed_layout(spark: SparkSession, root: str, out: str, n: int = 12) ->
     """Write placed records partitioned by their key-hash partition, ordered inside each."""
     (placed,) = _read(spark, root, "placed_events")
     laid = L.lay_out(L.keyed_partition_layout(placed, n), n)
-    laid.write.mode("overwrite").partitionBy("new_partition").parquet(out)
-    return spark.read.parquet(out)
+    sinks.publish_version(laid, out, ["new_partition"])
+    return sinks.read_current(spark, out)
 
 
 def write_atomic_multi(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -84,10 +85,10 @@ def write_command_events(spark: SparkSession, root: str, out: str) -> dict[str,
     counts = {}
     for kind in ("placed", "status", "cancelled"):
         part = ingested.filter(F.col("event_type") == kind)
-        part.write.mode("overwrite").parquet(f"{out}/{kind}")
-        counts[kind] = spark.read.parquet(f"{out}/{kind}").count()
-    L.rejected_commands(commands).write.mode("overwrite").parquet(f"{out}/quarantine")
-    counts["quarantine"] = spark.read.parquet(f"{out}/quarantine").count()
+        sinks.publish_version(part, f"{out}/{kind}")
+        counts[kind] = sinks.read_current(spark, f"{out}/{kind}").count()
+    sinks.publish_version(L.rejected_commands(commands), f"{out}/quarantine")
+    counts["quarantine"] = sinks.read_current(spark, f"{out}/quarantine").count()
     return counts
 
 
@@ -95,8 +96,8 @@ def rewrite_retained_log(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rewrite the log without the records retention drops."""
     (log,) = _read(spark, root, "topic_log")
     kept = L.retention_trim(log)
-    log.join(kept, ["topic", "partition", "offset"], "left_semi").write.mode("overwrite").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out)
+    sinks.publish_version(log.join(kept, ["topic", "partition", "offset"], "left_semi"), out, ["topic"])
+    return sinks.read_current(spark, out)
 
 
 def write_dead_letters(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -104,8 +105,8 @@ def write_dead_letters(spark: SparkSession, root: str, out: str) -> DataFrame:
     (log,) = _read(spark, root, "topic_log")
     cancels = log.filter(F.col("topic") == S.CANCELLED_TOPIC)
     handled = failures.cancel_retry_dead_letter(cancels)
-    failures.dead_letters(handled, cancels).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    sinks.publish_version(failures.dead_letters(handled, cancels), out)
+    return sinks.read_current(spark, out)
 
 
 def write_dispatched(spark: SparkSession, root: str, out: str) -> dict[str, int]:
@@ -113,23 +114,23 @@ def write_dispatched(spark: SparkSession, root: str, out: str) -> dict[str, int]
     (log,) = _read(spark, root, "topic_log")
     routes = L.order_event_dispatch(log).select("topic", "partition", "offset", "route")
     routed = log.join(routes, ["topic", "partition", "offset"])
-    routed.write.mode("overwrite").partitionBy("route").parquet(out)
-    back = spark.read.parquet(out)
+    sinks.publish_version(routed, out, ["route"])
+    back = sinks.read_current(spark, out)
     return {r["route"]: r["count"] for r in back.groupBy("route").count().collect()}
 
 
 def write_forwarded(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Append the forwarded placed records to the analytics topic output."""
+    """Publish the forwarded placed records as the analytics topic output."""
     (log,) = _read(spark, root, "topic_log")
-    L.order_forwarding(log).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    sinks.publish_version(L.order_forwarding(log), out)
+    return sinks.read_current(spark, out)
 
 
 def write_published(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Write typed events as JSON records, one folder per topic; report the count per topic."""
     placed, status, cancelled = _read(spark, root, "placed_events", "status_events", "cancel_events")
-    L.event_publish(placed, status, cancelled).write.mode("overwrite").partitionBy("topic").parquet(out)
-    back = spark.read.parquet(out)
+    sinks.publish_version(L.event_publish(placed, status, cancelled), out, ["topic"])
+    back = sinks.read_current(spark, out)
     return {r["topic"]: r["count"] for r in back.groupBy("topic").count().collect()}
 
 
@@ -137,8 +138,8 @@ def write_routed(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Encode by topic rules and write; a record with no rule fails the job and nothing is committed."""
     placed, status, cancelled, log = _read(spark, root, "placed_events", "status_events", "cancel_events", "topic_log")
     routed = L.routed_publish(L.event_publish(placed, status, cancelled), log.filter(F.col("topic") == S.DLQ_TOPIC))
-    routed.write.mode("overwrite").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out)
+    sinks.publish_version(routed, out, ["topic"])
+    return sinks.read_current(spark, out)
 
 
 def write_replies(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -162,5 +163,5 @@ def write_replies(spark: SparkSession, root: str, out: str) -> DataFrame:
         F.array(F.struct(F.lit(S.CORRELATION_HEADER).alias("key"), F.unhex("correlation_id").alias("value"))).alias("headers"),
         "request_offset",
     )
-    records.write.mode("overwrite").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out)
+    sinks.publish_version(records, out, ["topic"])
+    return sinks.read_current(spark, out)

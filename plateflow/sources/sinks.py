@@ -1,15 +1,17 @@
-"""Sinks with exactly-once or idempotent commits, on plain Parquet folders.
+"""Sinks with exactly-once commits on plain Parquet folders, without deletes.
 
 Streaming writes go through Spark's file sink (whose ``_spark_metadata`` log
 makes each micro-batch visible atomically) or through ``foreachBatch``
-writers that overwrite a folder named after the batch id, so that a batch
-replayed after a failure replaces its own earlier output instead of adding
-to it.  Batch writes that must replace a table atomically write a new
-version folder and publish it by writing a small pointer file last.
+writers that put batch ``n`` in a folder named after it and skip a batch
+whose folder an earlier attempt already committed.  Batch outputs are
+published as new versions next to the old ones, made current by a marker
+written after the data; nothing the caller points at is ever overwritten
+or removed (old versions are left to the table's retention process).
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,14 +21,36 @@ from pyspark.sql import functions as F
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
+def write_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
+    """Write ``df`` to ``folder`` unless an earlier attempt already committed it.
+
+    A streaming batch that is replayed after a crash finds its own
+    committed output and writes nothing, so each batch lands exactly once;
+    nothing is ever deleted.  Returns whether it wrote.
+    """
+    if is_committed(df.sparkSession, folder):
+        return False
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(folder)
+    return True
+
+
 def batch_folder_writer(path: str, partition_by: Sequence[str] = ()) -> BatchWriter:
-    """``foreachBatch`` writer: batch ``n`` goes to ``<path>/batch_id=n``, overwritten on replay."""
+    """``foreachBatch`` writer: batch ``n`` goes to ``<path>/batch_id=n`` exactly once."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path}/batch_id={batch_id}")
+        write_once(df, f"{path}/batch_id={batch_id}", partition_by)
 
     return write
 
@@ -35,15 +59,15 @@ def split_writer(routes: dict[str, tuple[Column, str]]) -> BatchWriter:
     """``foreachBatch`` writer sending rows that match each condition to its own folder.
 
     ``routes`` maps a name to ``(condition, path)``; each output is written
-    per batch id, so replays are idempotent.  The batch is cached once so
-    the input is read a single time for all routes.
+    once per batch id.  The batch is cached so the input is read a single
+    time for all routes.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
             for cond, path in routes.values():
-                df.filter(cond).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+                write_once(df.filter(cond), f"{path}/batch_id={batch_id}")
         finally:
             df.unpersist()
 
@@ -68,32 +92,41 @@ def latest_per_key(changelog: DataFrame, keys: Sequence[str], order: Sequence[st
     return latest.filter(~F.col("_last._dead")).select(*out)
 
 
+def _new_version() -> str:
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+
+
+def _versions(spark: SparkSession, table_path: str) -> list[str]:
+    try:
+        return sorted(r[0] for r in spark.read.text(f"{table_path}/_versions/*").collect())
+    except Exception:
+        return []
+
+
 def publish_version(df: DataFrame, table_path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of a table and make it current.
 
-    Data goes to ``<table>/v=<id>``; the version id is then written to
-    ``<table>/_current``.  Readers that follow the pointer see the old
-    version or the new one, never a partial write.
+    Data goes to ``<table>/v=<version>``; only after that write commits is
+    a marker ``<table>/_versions/<version>`` written.  Readers take the
+    newest marked version, so they see the old table or the new one, never
+    a partial write, and nothing is overwritten or deleted.
     """
-    version = uuid.uuid4().hex
+    version = _new_version()
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{table_path}/v={version}")
     spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{table_path}/_current")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(
+        f"{table_path}/_versions/{version}"
+    )
     return version
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
     """Read the current version of a table written by :func:`publish_version`, or None."""
-    try:
-        version = spark.read.text(f"{table_path}/_current").first()
-    except Exception:
-        return None
-    if version is None:
-        return None
-    return spark.read.parquet(f"{table_path}/v={version[0]}")
+    versions = _versions(spark, table_path)
+    return spark.read.parquet(f"{table_path}/v={versions[-1]}") if versions else None
 
 
 def upsert(spark: SparkSession, table_path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
@@ -103,14 +136,24 @@ def upsert(spark: SparkSession, table_path: str, changes: DataFrame, keys: Seque
     return publish_version(latest_per_key(merged, keys, order), table_path)
 
 
-def overwrite_days(df: DataFrame, table_path: str, day_col: str = "day") -> None:
-    """Replace only the days present in ``df`` in a table partitioned by ``day_col``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(table_path)
-    )
+def replace_days(df: DataFrame, table_path: str, day_col: str = "day") -> str:
+    """Publish ``df`` as the new content of the days it covers; other days keep their rows.
+
+    The rows go to a new version partitioned by day; :func:`read_days`
+    takes each day from the newest version that holds it.
+    """
+    return publish_version(df, table_path, [day_col])
+
+
+def read_days(spark: SparkSession, table_path: str, day_col: str = "day") -> DataFrame | None:
+    """A day-partitioned table written by :func:`replace_days`: each day from its newest version."""
+    versions = _versions(spark, table_path)
+    if not versions:
+        return None
+    paths = [f"{table_path}/v={v}" for v in versions]
+    rows = spark.read.option("basePath", table_path).parquet(*paths).withColumn("v", F.col("v").cast("string"))
+    newest = rows.groupBy(day_col).agg(F.max("v").alias("_newest"))
+    return rows.join(newest, day_col).filter(F.col("v") == F.col("_newest")).drop("v", "_newest")
 
 
 def kafka_options(bootstrap: str, topic: str | None = None) -> dict[str, str]:

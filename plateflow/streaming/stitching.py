@@ -4,8 +4,8 @@ Each micro-batch of placed events is merged into the session table with
 :func:`plateflow.operators.sessions.stitch`.  The table is stored as
 versions under ``<state>`` (one folder per batch id, published by a pointer
 file), and the batch's changes go to ``<changes>/batch_id=n``.  Both are
-keyed by the batch id, so a batch replayed after a failure rebuilds the
-same version from the previous one and overwrites its own changes.
+keyed by the batch id and written once, so a batch replayed after a
+failure finds its outputs committed and leaves them as they are.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plateflow.operators.sessions import SESSION_SCHEMA, stitch
+from plateflow.sources.sinks import write_once
 from plateflow.streaming.streams import DEFAULT_TRIGGER
 
 
@@ -32,8 +33,8 @@ def start_session_stitch(
         previous = _read_version(spark, state, batch_id - 1)
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         new_state, change = stitch(previous, batch, gap)
-        new_state.repartition(parts, "customer_id").write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-        change.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        write_once(new_state.repartition(parts, "customer_id"), f"{state}/batch_id={batch_id}")
+        write_once(change, f"{changes}/batch_id={batch_id}")
 
     writer = placed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plateflow.functions.columns import duration_us
 from plateflow.operators import events, joins, windows
 from plateflow.operators import log as L
-from plateflow.sources.sinks import batch_folder_writer, split_writer
+from plateflow.sources.sinks import batch_folder_writer, split_writer, write_once
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -63,8 +63,8 @@ def start_status_branches(status: DataFrame, completed_out: str, failed_out: str
 def start_changelog(aggregate: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish every changed row of a streaming aggregate (update mode) as a changelog.
 
-    Each micro-batch's updates land in ``<out>/batch_id=n``; a replayed
-    batch overwrites its folder.  Compact with
+    Each micro-batch's updates land in ``<out>/batch_id=n``, written once;
+    a replayed batch finds its folder committed and skips it.  Compact with
     :func:`plateflow.sources.sinks.latest_per_key` ordered by ``batch_id``.
     """
     return _start(aggregate.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out)), checkpoint, trigger)
@@ -165,8 +165,8 @@ def start_log_decode(log: DataFrame, out: str, checkpoint: str, trigger: dict |
         decoded = L.decode_log(df).persist()
         try:
             for kind in ("placed", "status", "cancelled"):
-                L.typed_events(decoded, kind).write.mode("overwrite").parquet(f"{out}/{kind}/batch_id={batch_id}")
-            L.quarantine(decoded).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+                write_once(L.typed_events(decoded, kind), f"{out}/{kind}/batch_id={batch_id}")
+            write_once(L.quarantine(decoded), f"{out}/quarantine/batch_id={batch_id}")
         finally:
             decoded.unpersist()
 
@@ -262,6 +262,6 @@ def start_batch_revenue(log: DataFrame, out: str, checkpoint: str, prefix: str =
         totals = decoded.agg(
             F.count(F.lit(1)).alias("batch_size"), F.sum("placed.total_amount").cast("decimal(28,2)").alias("total_revenue")
         )
-        totals.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_once(totals, f"{out}/batch_id={batch_id}")
 
     return _start(log.writeStream.foreachBatch(write), checkpoint, trigger)

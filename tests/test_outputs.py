@@ -65,10 +65,10 @@ def test_atomic_multi_write_survives_a_failed_run(spark, root, tmp_path):
 def test_command_events_replay_identically(spark, root, tmp_path):
     out = str(tmp_path / "commands")
     counts = outputs.write_command_events(spark, root, out)
-    first = {k: spark.read.parquet(f"{out}/{k}").collect() for k in ("placed", "status", "cancelled")}
+    first = {k: sinks.read_current(spark, f"{out}/{k}").collect() for k in ("placed", "status", "cancelled")}
     assert outputs.write_command_events(spark, root, out) == counts
     for k, rows in first.items():
-        assert sorted(map(repr, rows)) == sorted(map(repr, spark.read.parquet(f"{out}/{k}").collect()))
+        assert sorted(map(repr, rows)) == sorted(map(repr, sinks.read_current(spark, f"{out}/{k}").collect()))
     assert sum(counts[k] for k in ("placed", "status", "cancelled")) == log_jobs.command_ingest(spark, root).count()
 
 
@@ -105,3 +105,22 @@ def test_forwarded_and_routed_outputs(spark, root, tmp_path):
     assert outputs.write_forwarded(spark, root, str(tmp_path / "fwd")).count() == log_jobs.order_forwarding(spark, root).count()
     assert outputs.write_routed(spark, root, str(tmp_path / "routed")).count() == log_jobs.routed_publish(spark, root).count()
     assert analytics.restaurant_revenue(spark, root).count() > 0
+
+
+def test_replace_days_keeps_other_days(spark, tmp_path):
+    import datetime as dt
+
+    out = str(tmp_path / "days")
+    d1, d2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    sinks.replace_days(spark.createDataFrame([(d1, 1), (d2, 2)], "day date, n int"), out)
+    sinks.replace_days(spark.createDataFrame([(d2, 20), (d2, 21)], "day date, n int"), out)
+    got = sorted((r.day, r.n) for r in sinks.read_days(spark, out).collect())
+    assert got == [(d1, 1), (d2, 20), (d2, 21)]
+
+
+def test_write_once_skips_a_committed_batch(spark, tmp_path):
+    folder = str(tmp_path / "batch_id=0")
+    df = spark.createDataFrame([(1,)], "n int")
+    assert sinks.write_once(df, folder)
+    assert not sinks.write_once(df, folder)
+    assert spark.read.parquet(folder).count() == 1
