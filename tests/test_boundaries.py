@@ -324,3 +324,37 @@ def test_request_reply_timeouts(spark):
     )
     got = {r.request_offset: (r.matched, r.latency_ms) for r in joins.request_reply_match(log).collect()}
     assert got == {0: (True, 10_000), 1: (False, None), 2: (False, None)}
+
+
+def test_diner_email_duplicates_fold_case_and_spaces(spark):
+    from plateflow.operators import reports
+
+    # Made-up diner accounts and addresses.
+    diners = spark.createDataFrame(
+        [("c1", "n", "Ann@Example.org"), ("c2", "n", "  ann@example.org "), ("c3", "n", "ann@example.org"), ("c4", "n", "bob@example.org"), ("c5", "n", None), ("c6", "n", "  ")],
+        "customer_id string, name string, email string",
+    )
+    got = [(r.email_norm, r.accounts, r.customer_ids) for r in reports.diner_email_duplicates(diners).collect()]
+    assert got == [("ann@example.org", 3, ["c1", "c2", "c3"])]
+
+
+def test_item_pairs_brute_force(spark):
+    from itertools import combinations
+
+    from plateflow.operators import reports
+
+    baskets = [["a", "b", "c"], ["a", "b"], ["b", "a", "a", None], ["c"], [], None, ["b", "c"]]
+    placed = placed_rows(spark, [(str(i), "c", "r", "1.00", T0) for i in range(len(baskets))])
+    placed = placed.withColumn(
+        "items", F.element_at(F.array(*[F.lit(b).cast("array<string>") if b is not None else F.lit(None).cast("array<string>") for b in baskets]), F.col("order_id").cast("int") + 1)
+    )
+    sets = [sorted({x for x in b if x is not None}) for b in baskets if b]
+    sets = [s for s in sets if s]
+    want = {}
+    for s in sets:
+        for a, b in combinations(s, 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    got = {(r.item_a, r.item_b): (r.orders, r.support, r.confidence) for r in reports.item_pair_affinity(placed, min_orders=2).collect()}
+    assert got == {
+        k: (n, n / len(sets), n / sum(1 for s in sets if k[0] in s)) for k, n in want.items() if n >= 2
+    }
