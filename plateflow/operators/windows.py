@@ -217,3 +217,14 @@ def placed_metrics() -> list[Column]:
 def stream_observation_metrics(placed: DataFrame) -> DataFrame:
     """The placed-stream metrics over a whole table (one row)."""
     return placed.agg(*placed_metrics())
+
+
+def split_late(placed: DataFrame, size: str = "1 minute", grace: str = "0 seconds") -> tuple[DataFrame, DataFrame]:
+    """Split placed records into those the windowed aggregates keep and the late ones.
+
+    Lateness is decided per record as in :func:`late_data_drop`; the flags
+    are joined back on ``(partition, offset)``, one flag row per record.
+    """
+    flags = late_data_drop(placed, size, grace).select("partition", "offset", "late")
+    marked = placed.join(flags, ["partition", "offset"])
+    return marked.filter(~F.col("late")).drop("late"), marked.filter("late").drop("late")

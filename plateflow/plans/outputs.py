@@ -165,3 +165,25 @@ def write_replies(spark: SparkSession, root: str, out: str) -> DataFrame:
     )
     sinks.publish_version(records, out, ["topic"])
     return sinks.read_current(spark, out)
+
+
+def write_late_split(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Feed on-time placed records to the per-minute throughput and set late ones aside.
+
+    Publishes ``<out>/throughput`` (restaurant counts per minute over kept
+    records) and ``<out>/late`` (the late records, unchanged).
+    """
+    from plateflow.operators import windows
+
+    (placed,) = _read(spark, root, "placed_events")
+    kept, late = windows.split_late(placed, "1 minute", "0 seconds")
+    sinks.publish_version(windows.restaurant_throughput(kept, "1 minute"), f"{out}/throughput")
+    sinks.publish_version(late, f"{out}/late")
+    return {name: sinks.read_current(spark, f"{out}/{name}").count() for name in ("throughput", "late")}
+
+
+def compact_changelog(spark: SparkSession, changelog: str, out: str, keys: list[str]) -> DataFrame:
+    """Publish the newest row per key of a batch-id changelog as a compacted table."""
+    log = sinks.read_batches(spark, changelog)
+    sinks.publish_version(sinks.latest_per_key(log, keys, ["batch_id"]).drop("batch_id"), out)
+    return sinks.read_current(spark, out)

@@ -265,3 +265,25 @@ def start_batch_revenue(log: DataFrame, out: str, checkpoint: str, prefix: str =
         write_once(totals, f"{out}/batch_id={batch_id}")
 
     return _start(log.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def start_cancel_retries(log: DataFrame, results: str, dead_letters: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Handle cancellation records with retries; write outcomes and each dead letter once.
+
+    The stream's position is committed only after the batch's outcomes and
+    dead letters are written, so a record is never acknowledged before it is
+    done or dead; a replayed batch finds its outputs committed.
+    """
+    from plateflow.operators import failures
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        cancels = df.filter(F.col("topic") == "food.orders.cancelled").persist()
+        try:
+            handled = failures.cancel_retry_dead_letter(cancels).persist()
+            write_once(handled, f"{results}/batch_id={batch_id}")
+            write_once(failures.dead_letters(handled, cancels), f"{dead_letters}/batch_id={batch_id}")
+            handled.unpersist()
+        finally:
+            cancels.unpersist()
+
+    return _start(log.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -124,3 +124,11 @@ def test_write_once_skips_a_committed_batch(spark, tmp_path):
     assert sinks.write_once(df, folder)
     assert not sinks.write_once(df, folder)
     assert spark.read.parquet(folder).count() == 1
+
+
+def test_late_split_adds_up(spark, root, tmp_path):
+    counts = outputs.write_late_split(spark, root, str(tmp_path / "late"))
+    flags = analytics.late_data_drop(spark, root)
+    placed = read_table(spark, root, "placed_events")
+    late_keys = flags.filter("late").select("partition", "offset")
+    assert counts["late"] == placed.join(late_keys, ["partition", "offset"], "left_semi").count()

@@ -240,3 +240,30 @@ def test_session_windowed_aggregate_matches_sessions(spark):
     placed = read_table(spark, small(), "placed_events").filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull())
     generic = windows.windowed_aggregate(placed, ["customer_id"], [F.sum("total_amount").alias("spend")], "5 minutes", session=True)
     assert generic.count() == windows.customer_session_spend(placed).count()
+
+
+def test_cancel_retries_stream(spark, tmp_path):
+    from plateflow.plans import log_jobs
+
+    root = small()
+    log = read_table(spark, root, "topic_log")
+    stage(log, str(tmp_path / "src"), 2, order="timestamp")
+    q = streams.start_cancel_retries(file_stream(spark, str(tmp_path / "src"), log.schema), str(tmp_path / "res"), str(tmp_path / "dlq"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = read_batches(spark, str(tmp_path / "res")).drop("batch_id")
+    assert rows(got) == rows(log_jobs.cancel_retry_dead_letter(spark, root))
+    dead = read_batches(spark, str(tmp_path / "dlq"))
+    assert dead.count() == got.filter("outcome = 'dead'").count()
+    assert dead.filter("partition <> 0").count() == 0
+
+
+def test_changelog_compaction_job(spark, tmp_path):
+    from plateflow.plans import outputs
+
+    placed = read_table(spark, small(), "placed_events")
+    stage(placed, str(tmp_path / "src"), 2)
+    q = streams.start_changelog(streams.restaurant_order_counts(file_stream(spark, str(tmp_path / "src"), placed.schema)), str(tmp_path / "log"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    table = outputs.compact_changelog(spark, str(tmp_path / "log"), str(tmp_path / "counts"), ["restaurant_id"])
+    want = placed.filter(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("order_count"))
+    assert rows(table) == rows(want)
