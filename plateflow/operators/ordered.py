@@ -50,7 +50,10 @@ def running_total(
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     order_col = order_cols[0]
     agg = {"sum": F.sum, "max": F.max}[how]
-    with_chunk = df.withColumn(_CHUNK, F.floor(F.col(order_col) / F.lit(chunk)).cast("long")).withColumn("_v", value)
+    # A non-nullable chunk id keeps the optimiser from adding a null filter
+    # to one branch only, so the input's shuffle can be reused by both.
+    chunk_of = F.coalesce(F.floor(F.col(order_col) / F.lit(chunk)).cast("long"), F.lit(0).cast("long"))
+    with_chunk = df.withColumn(_CHUNK, chunk_of).withColumn("_v", value)
     upper = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
     local = with_chunk.withColumn("_local", agg("_v").over(local_w))
@@ -70,15 +73,19 @@ def running_total(
 def _with_halo(points: DataFrame, t_col: str, width: int, chunk: int) -> DataFrame:
     """Tag rows with their chunk, and copy rows near a chunk's end into the next chunk.
 
-    A row at ``t`` is copied into chunk ``c + 1`` when ``t + width`` reaches
-    it; copies carry ``_halo = true``.  Needs ``chunk >= width``.
+    A row at ``t`` is also emitted into chunk ``c + 1`` when ``t + width``
+    reaches it; copies carry ``_halo = true``.  One generator pass (no
+    union), so the input is read once.  Needs ``chunk >= width``.
     """
     if chunk < width:
         raise ValueError("chunk must be at least the look-back width")
-    own = points.withColumn(_CHUNK, F.floor(F.col(t_col) / F.lit(chunk)).cast("long")).withColumn("_halo", F.lit(False))
-    next_chunk = F.floor((F.col(t_col) + F.lit(width)) / F.lit(chunk)).cast("long")
-    halo = own.filter(next_chunk != F.col(_CHUNK)).withColumn(_CHUNK, F.col(_CHUNK) + 1).withColumn("_halo", F.lit(True))
-    return own.unionByName(halo)
+    own = F.floor(F.col(t_col) / F.lit(chunk)).cast("long")
+    reach = F.floor((F.col(t_col) + F.lit(width)) / F.lit(chunk)).cast("long")
+    home = F.struct(own.alias("c"), F.lit(False).alias("h"))
+    copy = F.struct(reach.alias("c"), F.lit(True).alias("h"))
+    targets = F.when(reach != own, F.array(home, copy)).otherwise(F.array(home))
+    tagged = points.withColumn("_target", F.explode(targets))
+    return tagged.withColumn(_CHUNK, F.col("_target.c")).withColumn("_halo", F.col("_target.h")).drop("_target")
 
 
 def sessionize(points: DataFrame, keys: Sequence[str], t_col: str, gap: int, chunk: int) -> DataFrame:
