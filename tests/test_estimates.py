@@ -167,7 +167,7 @@ def test_delivery_eta_beats_mean(spark):
 
 
 def test_demand_forecast_beats_zero_on_held_out_day(spark):
-    """The forecast is a mean, so it is judged by squared error against a zero forecast."""
+    """The forecast is a mean, so it is scored by squared error against a zero forecast."""
     root = tables("sf0.01")
     hourly = models.hourly_orders(read_table(spark, root, "placed_events"))
     from plateflow.functions.columns import utc_date
