@@ -287,3 +287,46 @@ def start_cancel_retries(log: DataFrame, results: str, dead_letters: str, checkp
             cancels.unpersist()
 
     return _start(log.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def request_reply_stream(log: DataFrame, timeout: str = "10 seconds", delay: str = "1 minute") -> DataFrame:
+    """Streaming request/reply matching: each request with its earliest reply, or a timeout.
+
+    A left outer stream-stream interval join pairs requests with replies
+    that arrive within ``timeout``; a watermarked aggregation per request
+    then keeps the earliest reply (ties by offset).  A request is reported
+    once the watermark has passed its timeout, matched or not.
+    """
+    from plateflow.functions.columns import last_header
+    from plateflow.schemas import CORRELATION_HEADER, REPLY_TOPIC, REQUEST_TOPIC
+
+    corr = F.lower(F.hex(last_header("headers", CORRELATION_HEADER)))
+    requests = (
+        log.filter(F.col("topic") == REQUEST_TOPIC)
+        .select(corr.alias("q_corr"), F.col("offset").alias("q_offset"), F.col("timestamp").alias("q_ts"))
+        .filter(F.col("q_corr").isNotNull())
+        .withWatermark("q_ts", _check_delay(delay))
+    )
+    replies = (
+        log.filter(F.col("topic") == REPLY_TOPIC)
+        .select(corr.alias("r_corr"), F.col("offset").alias("r_offset"), F.col("timestamp").alias("r_ts"))
+        .filter(F.col("r_corr").isNotNull())
+        .withWatermark("r_ts", delay)
+    )
+    t_us = duration_us(timeout)
+    cond = (
+        (F.col("q_corr") == F.col("r_corr"))
+        & (F.col("r_ts") >= F.col("q_ts"))
+        & (F.col("r_ts") <= F.col("q_ts") + F.expr(f"INTERVAL {t_us} MICROSECONDS"))
+    )
+    joined = requests.join(replies, cond, "leftOuter")
+    best = joined.groupBy("q_corr", "q_offset", "q_ts").agg(
+        F.min(F.when(F.col("r_offset").isNotNull(), F.struct(F.unix_micros("r_ts").alias("t"), F.col("r_offset").alias("o")))).alias("best")
+    )
+    return best.select(
+        F.col("q_corr").alias("correlation_id"),
+        F.col("q_offset").alias("request_offset"),
+        F.col("best.o").alias("reply_offset"),
+        F.floor((F.col("best.t") - F.unix_micros("q_ts")) / F.lit(1000)).cast("long").alias("latency_ms"),
+        F.col("best").isNotNull().alias("matched"),
+    )

@@ -267,3 +267,23 @@ def test_changelog_compaction_job(spark, tmp_path):
     table = outputs.compact_changelog(spark, str(tmp_path / "log"), str(tmp_path / "counts"), ["restaurant_id"])
     want = placed.filter(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("order_count"))
     assert rows(table) == rows(want)
+
+
+def test_request_reply_stream_equals_batch(spark, tmp_path):
+    from plateflow.plans import log_jobs
+
+    root = small()
+    log = read_table(spark, root, "topic_log")
+    src = str(tmp_path / "src")
+    stage(log, src, 3, order="timestamp")
+    # A made-up request and reply far in the future move the watermark past every real request.
+    far = dt.datetime(2030, 1, 1)
+    hdr = [(S.CORRELATION_HEADER, b"\\x00")]
+    spark.createDataFrame(
+        [(S.REQUEST_TOPIC, 0, 10**9, None, b"{}", far, hdr), (S.REPLY_TOPIC, 0, 10**9, None, b"{}", far, hdr)], S.LOG
+    ).write.mode("append").parquet(src)
+    out = streams.request_reply_stream(file_stream(spark, src, S.LOG), "10 seconds", "1 minute")
+    q = out.writeStream.format("parquet").outputMode("append").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert rows(got) == rows(log_jobs.request_reply_match(spark, root))
