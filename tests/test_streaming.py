@@ -278,7 +278,7 @@ def test_request_reply_stream_equals_batch(spark, tmp_path):
     stage(log, src, 3, order="timestamp")
     # A made-up request and reply far in the future move the watermark past every real request.
     far = dt.datetime(2030, 1, 1)
-    hdr = [(S.CORRELATION_HEADER, b"\\x00")]
+    hdr = [(S.CORRELATION_HEADER, bytes([0]))]
     spark.createDataFrame(
         [(S.REQUEST_TOPIC, 0, 10**9, None, b"{}", far, hdr), (S.REPLY_TOPIC, 0, 10**9, None, b"{}", far, hdr)], S.LOG
     ).write.mode("append").parquet(src)
