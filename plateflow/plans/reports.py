@@ -438,10 +438,10 @@ def restaurant_courier_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Chance that each open order gets cancelled, from a model trained on closed orders."""
+    """Chance that each open order gets cancelled, from a model trained on settled orders."""
     from plateflow.operators import models
 
-    names = ("placed_events", "status_events", "cancel_events", "restaurants", "diners")
+    names = ("placed_events", "cancel_events", "restaurants", "diners")
     return models.cancellation_propensity(*_tables(spark, root, *names))
 
 
@@ -449,8 +449,8 @@ def delivery_eta_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted delivery seconds for orders still in flight."""
     from plateflow.operators import models
 
-    placed, status, cancelled, couriers = _tables(spark, root, "placed_events", "status_events", "cancel_events", "couriers")
-    return models.delivery_eta(placed, status, cancelled, couriers)
+    placed, status, couriers = _tables(spark, root, "placed_events", "status_events", "couriers")
+    return models.delivery_eta(placed, status, couriers)
 
 
 def demand_forecast_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -139,12 +139,12 @@ def test_cancellation_model_beats_base_rate(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     root = tables("sf0.01")
-    names = ("placed_events", "status_events", "cancel_events", "restaurants", "diners")
-    placed, status, cancelled, restaurants, diners = (read_table(spark, root, n) for n in names)
-    scored = models.cancellation_propensity(placed, status, cancelled, restaurants, diners)
+    names = ("placed_events", "cancel_events", "restaurants", "diners")
+    placed, cancelled, restaurants, diners = (read_table(spark, root, n) for n in names)
+    scored = models.cancellation_propensity(placed, cancelled, restaurants, diners)
     assert scored.filter((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
-    # Held-out check: fit on orders placed before a cut, evaluate on closed orders after it.
-    data = models.cancellation_training_set(placed, status, cancelled, diners).filter("closed")
+    # Held-out check: fit on settled orders placed before a cut, evaluate on those after it.
+    data = models.cancellation_training_set(placed, cancelled, diners).filter("settled")
     t_cut = data.select(F.percentile_approx(F.unix_micros("event_time"), 0.7)).first()[0]
     train = data.filter(F.unix_micros("event_time") <= t_cut)
     test = data.filter(F.unix_micros("event_time") > t_cut)
@@ -160,8 +160,8 @@ def test_cancellation_model_beats_base_rate(spark):
 
 def test_delivery_eta_beats_mean(spark):
     root = tables("sf0.01")
-    placed, status, cancelled, couriers = (read_table(spark, root, n) for n in ("placed_events", "status_events", "cancel_events", "couriers"))
-    pred = models.delivery_eta(placed, status, cancelled, couriers)
+    placed, status, couriers = (read_table(spark, root, n) for n in ("placed_events", "status_events", "couriers"))
+    pred = models.delivery_eta(placed, status, couriers)
     assert pred.filter(F.col("predicted_delivery_seconds") < 0).count() == 0
     assert pred.count() > 0
 
