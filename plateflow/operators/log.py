@@ -188,7 +188,7 @@ def text_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def idle_gaps(log: DataFrame, threshold: str = "60 seconds", chunk: str = "1 hour") -> DataFrame:
+def idle_gaps(log: DataFrame, threshold: str = "60 seconds", chunk: str = "4 minutes") -> DataFrame:
     """Spells longer than ``threshold`` in which a topic received nothing.
 
     Record times of a topic are grouped into activity runs (consecutive

@@ -14,6 +14,13 @@ small table with one row per ``(key, chunk)``:
 * :func:`range_sum` – sums over a trailing range frame ``[t - width, t]``,
   with the same halo.
 
+Choosing the chunk width: one task sorts the rows of one key in one chunk,
+and the per-chunk summary holds at most one row per key and chunk that has
+rows.  Narrow chunks therefore bound task size even for a key with a third
+of all rows, at the cost of a longer (but still small) summary; with a halo,
+each row near a chunk end is copied once, so a chunk of a few look-back
+widths keeps the copies to a fraction of the rows.
+
 Each step is a window over bounded ``(key, chunk)`` groups, a partial
 aggregation, or an equi-join; none collects a group into one task.
 """

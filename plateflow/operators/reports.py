@@ -169,7 +169,7 @@ def customer_lifetime_summary(placed: DataFrame, cancelled: DataFrame) -> DataFr
     )
 
 
-def customer_reorder_gap(placed: DataFrame, chunk: int = 7 * 86_400_000_000) -> DataFrame:
+def customer_reorder_gap(placed: DataFrame, chunk: int = 3_600_000_000) -> DataFrame:
     """Count, mean, minimum and maximum seconds between a customer's consecutive orders.
 
     The previous order time is a running maximum over earlier orders of the

@@ -21,7 +21,7 @@ SESSION_COLS = ["customer_id", "session_start", "session_end", "spend", "orders"
 SESSION_SCHEMA = "customer_id string, session_start timestamp, session_end timestamp, spend decimal(28,2), orders bigint"
 
 
-def merge_intervals(intervals: DataFrame, gap_us: int, chunk_us: int = 7 * 86_400_000_000) -> DataFrame:
+def merge_intervals(intervals: DataFrame, gap_us: int, chunk_us: int = 3_600_000_000) -> DataFrame:
     """Merge each customer's intervals whose distance is at most ``gap_us``.
 
     ``intervals`` has ``customer_id, _s, _e`` (epoch micros), ``spend`` and

@@ -79,7 +79,7 @@ def customer_session_spend(
     placed: DataFrame,
     gap: str = "5 minutes",
     time_col: str = "event_time",
-    chunk: str = "1 hour",
+    chunk: str = "20 minutes",
 ) -> DataFrame:
     """Spend per customer activity session (batch form).
 
@@ -109,7 +109,7 @@ def courier_pickups_sliding(
     status: DataFrame,
     size_ms: int = 600_000,
     trailing_only: bool = False,
-    chunk_ms: int = 3_600_000,
+    chunk_ms: int = 2_400_000,
 ) -> DataFrame:
     """Pickups per courier in event-anchored sliding windows, both ends inclusive.
 
@@ -188,7 +188,7 @@ def revenue_anomaly_windows(revenue: DataFrame, min_windows: int = 10, z_thresho
     )
 
 
-def restaurant_count_changelog(placed: DataFrame, chunk: str = "1 day") -> DataFrame:
+def restaurant_count_changelog(placed: DataFrame, chunk: str = "1 minute") -> DataFrame:
     """Every change of the per-restaurant count, one update per placed event.
 
     Events are taken in record-time order (ties by partition, offset); each
