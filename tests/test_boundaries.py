@@ -358,3 +358,62 @@ def test_item_pairs_brute_force(spark):
     assert got == {
         k: (n, n / len(sets), n / sum(1 for s in sets if k[0] in s)) for k, n in want.items() if n >= 2
     }
+
+
+def test_dispatch_by_last_type_header(spark):
+    def th(name):
+        return ("__TypeId__", name.encode())
+
+    placed_json = '{"orderId":"p1"}'
+    rows = [
+        (S.PLACED_TOPIC, 0, 0, "rest-1", placed_json, 0, None),
+        (S.PLACED_TOPIC, 0, 1, "test-rest", placed_json, 0, None),
+        (S.PLACED_TOPIC, 0, 2, None, placed_json, 0, [th("x.OrderStatusUpdatedEvent"), th("orders.domain.event.OrderPlacedEvent")]),
+        (S.STATUS_TOPIC, 0, 3, "o", '{"orderId":"s1","newStatus":"ACCEPTED"}', 0, [th("orders.domain.event.OrderCancelledEvent")]),
+        (S.STATUS_TOPIC, 0, 4, "o", "{bad", 0, None),
+        (S.STATUS_TOPIC, 0, 5, "Test-o", '{"orderId":"s2"}', 0, [th("OrderStatusUpdatedEvent")]),
+        (S.CANCELLED_TOPIC, 0, 6, "o", '{"orderId":"c"}', 0, None),
+    ]
+    got = {r.offset: (r.route, r.order_id) for r in L.order_event_dispatch(_log(spark, rows)).collect()}
+    assert got == {0: ("placed", "p1"), 2: ("placed", "p1"), 3: ("unknown", "s1"), 4: ("status", None), 5: ("status", "s2")}
+
+
+def test_record_audit_replaces_invalid_utf8_and_shifts_zone(spark):
+    data = [("intro.events", 0, 0, b"\xff\xfek", "café".encode(), dt.datetime(2026, 3, 2, 12, 0), [])]
+    log = spark.createDataFrame(data, S.LOG)
+    utc = L.record_audit(log).first()
+    assert (utc.key, utc.payload, utc.local_time) == ("��k", "café", dt.datetime(2026, 3, 2, 12, 0))
+    athens = L.record_audit(log, "Europe/Athens").first()
+    assert athens.local_time == dt.datetime(2026, 3, 2, 14, 0)
+
+
+def test_command_ingest_dedups_and_rejects(spark):
+    t = [dt.datetime(2026, 3, 2, 12, 0, s) for s in range(6)]
+    cols = "request_id string, command string, received_at timestamp, order_id string, restaurant_id string, customer_id string, items array<string>, total_amount decimal(18,2), previous_status string, new_status string, reason string"
+    rows = [
+        ("r1", "PLACE", t[1], None, "rest", "cust", ["a"], Decimal("5.00"), None, None, None),
+        ("r1", "PLACE", t[3], None, "rest", "cust", ["a"], Decimal("6.00"), None, None, None),
+        ("r2", "UPDATE_STATUS", t[2], "o2", None, None, None, None, "PLACED", "accepted?", None),
+        ("r3", "cancel", t[2], "o3", None, None, None, None, None, None, "x"),
+        ("r4", "CANCEL", t[4], None, None, None, None, None, None, None, None),
+        ("r5", "PLACE", t[5], None, None, None, None, Decimal("-1.00"), None, None, None),
+    ]
+    out = {r.request_id: r for r in L.command_ingest(spark.createDataFrame(rows, cols)).collect()}
+    assert set(out) == {"r1", "r2", "r4", "r5"}
+    assert out["r1"].total_amount == Decimal("5.00") and out["r1"].event_time == t[1]
+    assert out["r1"].order_id == out["r1"].order_id.lower() and [len(x) for x in out["r1"].order_id.split("-")] == [8, 4, 4, 4, 12]
+    assert (out["r2"].event_type, out["r2"].new_status, out["r2"].courier_id, out["r2"].total_amount) == ("status", "accepted?", None, None)
+    assert (out["r4"].event_type, out["r4"].order_id, out["r4"].reason) == ("cancelled", None, None)
+    assert out["r5"].total_amount == Decimal("-1.00")
+    again = {r.request_id: r.order_id for r in L.command_ingest(spark.createDataFrame(rows, cols)).collect()}
+    assert again["r1"] == out["r1"].order_id
+
+
+def test_reason_normalisation(spark):
+    from plateflow.operators import reports
+
+    # Made-up cancellation reasons: composed and decomposed accents, case, padding, blanks.
+    reasons = ["Café closed", "café  CLOSED ", "\tcafé closed", None, "   ", "other"]
+    cancels = cancel_rows(spark, [(f"o{i}", r, T0) for i, r in enumerate(reasons)])
+    got = {r.reason_norm: (r.cancellations, r.orders) for r in reports.cancellation_reason_summary(cancels).collect()}
+    assert got == {"café closed": (3, 3), "(none)": (2, 2), "other": (1, 1)}
