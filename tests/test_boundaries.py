@@ -413,7 +413,7 @@ def test_reason_normalisation(spark):
     from plateflow.operators import reports
 
     # Made-up cancellation reasons: composed and decomposed accents, case, padding, blanks.
-    reasons = ["Café closed", "café  CLOSED ", "\tcafé closed", None, "   ", "other"]
+    reasons = ["Café closed", "café  CLOSED ", "\tcafe\u0301 closed", None, "   ", "other"]
     cancels = cancel_rows(spark, [(f"o{i}", r, T0) for i, r in enumerate(reasons)])
     got = {r.reason_norm: (r.cancellations, r.orders) for r in reports.cancellation_reason_summary(cancels).collect()}
     assert got == {"café closed": (3, 3), "(none)": (2, 2), "other": (1, 1)}
