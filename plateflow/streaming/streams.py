@@ -92,14 +92,22 @@ def start_windowed_updates(
     checkpoint: str,
     delay: str = "1 hour",
     trigger: dict | None = None,
+    time_col: str = "event_time",
 ) -> StreamingQuery:
     """Run a tumbling-window operator (e.g. ``windows.restaurant_revenue``) and publish its updates.
 
     Windows stay open for updates until the watermark passes their end, so
     records up to ``delay`` late are still counted; the newest update per
-    key and window equals the batch result.
+    key and window equals the batch result.  ``time_col`` is the column the
+    operator windows on (``timestamp`` for the raw log).
     """
-    return start_changelog(operator(watermarked(source, delay)), out, checkpoint, trigger)
+    return start_changelog(operator(watermarked(source, delay, time_col)), out, checkpoint, trigger)
+
+
+def start_forwarding(log: DataFrame, out: str, checkpoint: str, prefix: str = "test-", trigger: dict | None = None) -> StreamingQuery:
+    """Append forwarded placed records (test keys dropped, bytes unchanged) to the analytics topic output."""
+    forwarded = L.order_forwarding(log, prefix)
+    return _start(forwarded.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
 
 
 def start_outcome_counts(status: DataFrame, cancelled: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:

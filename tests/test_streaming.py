@@ -287,3 +287,23 @@ def test_request_reply_stream_equals_batch(spark, tmp_path):
     q.awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out"))
     assert rows(got) == rows(log_jobs.request_reply_match(spark, root))
+
+
+def test_log_throughput_stream_equals_batch(spark, tmp_path):
+    root = small()
+    log = read_table(spark, root, "topic_log")
+    src = str(tmp_path / "src")
+    stage(log, src, 3, order="timestamp")
+    q = streams.start_windowed_updates(
+        file_stream(spark, src, log.schema), L.log_throughput_per_minute, str(tmp_path / "out"), str(tmp_path / "ck"), "10 minutes", time_col="timestamp"
+    )
+    q.awaitTermination()
+    final = latest_per_key(read_batches(spark, str(tmp_path / "out")), ["topic", "window_start"], ["batch_id"]).drop("batch_id")
+    assert rows(final) == rows(L.log_throughput_per_minute(log))
+
+
+def test_forwarding_stream_equals_batch(spark, tmp_path):
+    root = small()
+    q = streams.start_forwarding(stream_table(spark, root, "topic_log"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(L.order_forwarding(read_table(spark, root, "topic_log")))
