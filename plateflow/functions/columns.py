@@ -143,7 +143,3 @@ def key_hash_partition(key: ColumnOrName, n: int | Column) -> Column:
         .cast("int")
     )
 
-
-def normalize_spaces(text: ColumnOrName) -> Column:
-    """Trim and collapse inner white-space runs to one space."""
-    return F.trim(F.regexp_replace(_col(text), r"\s+", " "))
