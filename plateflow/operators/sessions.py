@@ -51,7 +51,8 @@ def stitch(state: DataFrame, new_events: DataFrame, gap: str = "5 minutes") -> t
 
     Returns ``(new_state, changes)``.  ``changes`` has the session columns
     plus ``change``: ``upsert`` for a new or grown session, ``delete`` for
-    a session that was replaced (keyed by customer and session start).
+    every session that was replaced.  A session is identified by customer,
+    start and end, so a grown session retracts its earlier extent.
     """
     gap_us = duration_us(gap)
     points = new_events.filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()).select(
@@ -72,9 +73,8 @@ def stitch(state: DataFrame, new_events: DataFrame, gap: str = "5 minutes") -> t
         "orders",
     )
     merged = merge_intervals(old_iv.unionByName(points), gap_us)
-    key = ["customer_id", "session_start"]
     upserts = merged.join(old, SESSION_COLS, "left_anti").withColumn("change", F.lit("upsert"))
-    deletes = old.join(merged.select(*key), key, "left_anti").withColumn("change", F.lit("delete"))
+    deletes = old.join(merged, SESSION_COLS, "left_anti").withColumn("change", F.lit("delete"))
     return kept.unionByName(merged), upserts.unionByName(deletes)
 
 

@@ -110,7 +110,7 @@ def test_session_stitch_changes_fold_to_sessions(spark):
     root = tables("sf0.001")
     changes = analytics.session_stitch(spark, root)
     order = F.struct(F.col("load_no"), F.when(F.col("change") == "upsert", 1).otherwise(0))
-    final = latest_per_key(changes.withColumn("_o", order), ["customer_id", "session_start"], ["_o"], F.col("change") == "delete")
+    final = latest_per_key(changes.withColumn("_o", order), ["customer_id", "session_start", "session_end"], ["_o"], F.col("change") == "delete")
     got = sorted(tuple(r) for r in final.select(*sessions.SESSION_COLS).collect())
     want = sorted(tuple(r) for r in windows.customer_session_spend(read_table(spark, root, "placed_events")).collect())
     assert got == want
@@ -130,7 +130,7 @@ def test_session_stitch_retracts_bridged_sessions(spark):
     state, first = sessions.stitch(state, spark.createDataFrame([ev(0, "5.00"), ev(480_000, "7.00")], S.PLACED))
     assert first.filter("change = 'upsert'").count() == 2
     state, second = sessions.stitch(state, spark.createDataFrame([ev(240_000, "1.00")], S.PLACED))
-    assert second.filter("change = 'delete'").count() == 1
+    assert second.filter("change = 'delete'").count() == 2
     (merged,) = [r for r in state.collect()]
     assert (merged.spend, merged.orders) == (Decimal("13.00"), 3)
 

@@ -154,14 +154,41 @@ def test_observed_metrics_add_up_to_table_metrics(spark, tmp_path):
 def test_session_stitch_stream_ends_at_batch_sessions(spark, tmp_path):
     placed = read_table(spark, small(), "placed_events")
     stage(placed, str(tmp_path / "src"), 3)
-    q = stitching.start_session_stitch(
-        file_stream(spark, str(tmp_path / "src"), placed.schema), str(tmp_path / "state"), str(tmp_path / "changes"), str(tmp_path / "ck")
-    )
+    q = stitching.start_session_stitch(file_stream(spark, str(tmp_path / "src"), placed.schema), str(tmp_path / "changes"), str(tmp_path / "ck"))
     q.awaitTermination()
-    final = stitching.current_sessions(spark, str(tmp_path / "state"))
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    final = stitching.live_sessions(changes)
     assert rows(final) == rows(windows.customer_session_spend(placed))
 
 
+def test_session_stitch_stream_retracts_bridged_sessions(spark, tmp_path):
+    src = str(tmp_path / "src")
+
+    def load(items):
+        rows_ = []
+        for i, (ms, amount) in enumerate(items):
+            t = dt.datetime(2026, 3, 2) + dt.timedelta(milliseconds=ms)
+            rows_.append(("r", t, 0, i, f"o{ms}", "c", "r", [], Decimal(amount), t))
+        spark.createDataFrame(rows_, S.PLACED).coalesce(1).write.mode("append").parquet(src)
+
+    load([(0, "5.00"), (480_000, "7.00")])
+    load([(240_000, "1.00")])
+    q = stitching.start_session_stitch(file_stream(spark, src, S.PLACED), str(tmp_path / "changes"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert changes.filter("change = 'delete'").count() == 2
+    (live,) = stitching.live_sessions(changes).collect()
+    assert (live.spend, live.orders) == (Decimal("13.00"), 3)
+
+
+def test_merge_sessions_bridges_and_keeps_gap():
+    from decimal import Decimal as D
+
+    merged = stitching.merge_sessions([(0, 0, D("5.00"), 1), (480, 480, D("7.00"), 1)], [(240, D("1.00"))], 300)
+    assert merged == [(0, 480, D("13.00"), 3)]
+    assert stitching.merge_sessions([], [(0, D("1")), (300, D("1")), (601, D("1"))], 300) == [(0, 300, D("2"), 2), (601, 601, D("1"), 1)]
+
+
 def test_order_state_stream_upserts_final_state(spark, tmp_path):
     from plateflow.operators import lifecycle
     from plateflow.sources.sinks import read_current
