@@ -338,3 +338,34 @@ def request_reply_stream(log: DataFrame, timeout: str = "10 seconds", delay: str
         F.floor((F.col("best.t") - F.unix_micros("q_ts")) / F.lit(1000)).cast("long").alias("latency_ms"),
         F.col("best").isNotNull().alias("matched"),
     )
+
+
+def _start_file_sink(df: DataFrame, out: str, checkpoint: str, partition_by: list[str], trigger: dict | None) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").option("path", out).outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return _start(writer, checkpoint, trigger)
+
+
+def start_atomic_multi_write(placed: DataFrame, status: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write placed records and acceptance updates to both topics through one file sink.
+
+    Both topics are folders of one sink (``partitionBy("topic")``); the sink's
+    metadata log commits each micro-batch's files for both topics at once,
+    and Spark readers of ``out`` ignore files of an uncommitted batch.  A
+    rerun on the same checkpoint writes each record exactly once.
+    """
+    return _start_file_sink(L.atomic_multi_write_records(placed, status), out, checkpoint, ["topic"], trigger)
+
+
+def start_event_publish(
+    placed: DataFrame, status: DataFrame, cancelled: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish typed event streams as JSON records, one folder per topic (asynchronous form)."""
+    return _start_file_sink(L.event_publish(placed, status, cancelled), out, checkpoint, ["topic"], trigger)
+
+
+def start_auto_accept(log: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Answer order requests as they arrive; replies land in their reply topic's folder."""
+    replies = L.auto_accept_replies(log).withColumn("topic", F.coalesce("reply_topic", F.lit("food.orders.reply")))
+    return _start_file_sink(replies, out, checkpoint, ["topic"], trigger)

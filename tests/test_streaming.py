@@ -334,3 +334,34 @@ def test_forwarding_stream_equals_batch(spark, tmp_path):
     q = streams.start_forwarding(stream_table(spark, root, "topic_log"), str(tmp_path / "out"), str(tmp_path / "ck"))
     q.awaitTermination()
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(L.order_forwarding(read_table(spark, root, "topic_log")))
+
+
+def test_atomic_multi_write_stream(spark, tmp_path):
+    from plateflow.plans import log_jobs
+
+    root = small()
+    q = streams.start_atomic_multi_write(
+        stream_table(spark, root, "placed_events"), stream_table(spark, root, "status_events"), str(tmp_path / "out"), str(tmp_path / "ck")
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).select("topic", "key", "order_id")
+    assert rows(got) == rows(log_jobs.atomic_multi_write(spark, root))
+
+
+def test_event_publish_and_auto_accept_streams(spark, tmp_path):
+    from plateflow.plans import log_jobs
+
+    root = small()
+    q = streams.start_event_publish(
+        stream_table(spark, root, "placed_events"),
+        stream_table(spark, root, "status_events"),
+        stream_table(spark, root, "cancel_events"),
+        str(tmp_path / "pub"),
+        str(tmp_path / "ck1"),
+    )
+    q.awaitTermination()
+    pub = spark.read.parquet(str(tmp_path / "pub")).select("topic", "key", "value", "headers")
+    assert rows(pub) == rows(log_jobs.event_publish(spark, root))
+    q = streams.start_auto_accept(stream_table(spark, root, "topic_log"), str(tmp_path / "replies"), str(tmp_path / "ck2"))
+    q.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "replies")).count() == log_jobs.auto_accept_replies(spark, root).count()
