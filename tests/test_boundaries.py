@@ -158,6 +158,7 @@ def _log(spark, rows):
 
 
 def test_decode_rejects(spark):
+    # Made-up payloads; several are deliberately corrupted.
     good = '{"orderId":"o1","customerId":"c","restaurantId":"r","items":["a"],"totalAmount":12.50,"placedAt":"2026-03-02T01:02:03.123456789"}'
     rows = [
         good,
@@ -217,6 +218,7 @@ def test_routing_fails_on_unknown_topic(spark):
 
 
 def test_backoff_gives_five_attempts(spark):
+    # Made-up cancellations; offset 4 is deliberately corrupted.
     log = _log(spark, [(S.CANCELLED_TOPIC, 0, o, "k", '{"orderId":"o","reason":"x"}', 0, None) for o in (0, 1, 2)]
                + [(S.CANCELLED_TOPIC, 0, 3, "k", '{"orderId":"o","reason":"  "}', 0, None), (S.CANCELLED_TOPIC, 0, 4, "k", "{bad", 0, None)])
     got = {r.offset: (r.attempts, r.outcome, bool(r.error)) for r in failures.cancel_retry_dead_letter(log).collect()}
@@ -224,6 +226,7 @@ def test_backoff_gives_five_attempts(spark):
 
 
 def test_dead_letter_headers_round_trip(spark):
+    # A made-up, deliberately corrupted cancellation.
     log = _log(spark, [(S.CANCELLED_TOPIC, 2, 4, "k", "{bad", 0, None)])
     handled = failures.cancel_retry_dead_letter(log)
     dead = failures.dead_letters(handled, log).withColumn("offset", F.lit(0).cast("long"))
@@ -233,6 +236,7 @@ def test_dead_letter_headers_round_trip(spark):
 
 
 def test_dead_letter_inspect_missing_and_repeated_headers(spark):
+    # Made-up dead-letter headers, one repeated and one of the wrong length.
     h = [
         ("kafka_dlt-original-partition", bytes([0, 0, 0, 1])),
         ("kafka_dlt-original-partition", bytes([255, 255, 255, 254])),
@@ -309,6 +313,7 @@ def test_late_data_small_chunks(spark):
 
 
 def test_request_reply_timeouts(spark):
+    # Made-up requests and replies with one-byte correlation ids.
     def corr(c):
         return [(S.CORRELATION_HEADER, bytes([c]))]
 
@@ -361,6 +366,7 @@ def test_item_pairs_brute_force(spark):
 
 
 def test_dispatch_by_last_type_header(spark):
+    # Made-up records; offset 4 is deliberately corrupted.
     def th(name):
         return ("__TypeId__", name.encode())
 
@@ -379,6 +385,7 @@ def test_dispatch_by_last_type_header(spark):
 
 
 def test_record_audit_replaces_invalid_utf8_and_shifts_zone(spark):
+    # A made-up record whose key is deliberately invalid UTF-8.
     data = [("intro.events", 0, 0, b"\xff\xfek", "café".encode(), dt.datetime(2026, 3, 2, 12, 0), [])]
     log = spark.createDataFrame(data, S.LOG)
     utc = L.record_audit(log).first()
