@@ -117,6 +117,7 @@ def test_session_stitch_changes_fold_to_sessions(spark):
 
 
 def test_session_stitch_retracts_bridged_sessions(spark):
+    # Made-up orders of one customer: two sessions, then an order that bridges them.
     import datetime as dt
     from decimal import Decimal
 

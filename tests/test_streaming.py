@@ -162,6 +162,7 @@ def test_session_stitch_stream_ends_at_batch_sessions(spark, tmp_path):
 
 
 def test_session_stitch_stream_retracts_bridged_sessions(spark, tmp_path):
+    # Made-up orders of one customer: two sessions, then an order that bridges them.
     src = str(tmp_path / "src")
 
     def load(items):
