@@ -116,13 +116,24 @@ def menu_item_popularity(placed: DataFrame) -> DataFrame:
 def item_pair_affinity(placed: DataFrame, min_orders: int = 20) -> DataFrame:
     """Item pairs bought together in at least ``min_orders`` orders, with support and confidence.
 
-    Each order contributes the pairs of its own distinct items (a basket
-    holds at most a few dozen items), generated with array functions inside
-    the row; pair and item counts are partial aggregations.
+    A pair can only reach ``min_orders`` if each of its items does, so
+    baskets are first cut down to their frequent items (counted with a
+    partial aggregation) and pairs are generated only among those, inside
+    each basket with array functions.  A basket holds at most a few dozen
+    items, and rare items never enter the pair step.
     """
     baskets = placed_dedup(placed).select(
-        "order_id", F.array_sort(F.array_distinct(F.filter("items", lambda x: x.isNotNull()))).alias("basket")
+        "order_id", F.array_distinct(F.filter("items", lambda x: x.isNotNull())).alias("basket")
     ).filter(F.size("basket") > 0)
+    occurrences = baskets.select("order_id", F.explode("basket").alias("item"))
+    item_counts = occurrences.groupBy("item").agg(F.count(F.lit(1)).alias("_item_orders"))
+    frequent = item_counts.filter(F.col("_item_orders") >= min_orders).select("item")
+    kept = (
+        occurrences.join(frequent, "item", "left_semi")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_list("item")).alias("basket"))
+        .filter(F.size("basket") > 1)
+    )
     b = F.col("basket")
     pairs = F.flatten(
         F.transform(
@@ -134,15 +145,15 @@ def item_pair_affinity(placed: DataFrame, min_orders: int = 20) -> DataFrame:
         )
     )
     pair_counts = (
-        baskets.select(F.explode(pairs).alias("p"))
+        kept.select(F.explode(pairs).alias("p"))
         .groupBy("p.item_a", "p.item_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .filter(F.col("orders") >= min_orders)
     )
-    item_counts = baskets.select(F.explode("basket").alias("item_a")).groupBy("item_a").agg(F.count(F.lit(1)).alias("_a_orders"))
+    a_counts = item_counts.select(F.col("item").alias("item_a"), F.col("_item_orders").alias("_a_orders"))
     total = baskets.agg(F.count(F.lit(1)).alias("_baskets")).withColumn("_one", F.lit(1))
     return (
-        pair_counts.join(item_counts, "item_a")
+        pair_counts.join(a_counts, "item_a")
         .withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")
         .select(
