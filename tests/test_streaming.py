@@ -366,3 +366,11 @@ def test_event_publish_and_auto_accept_streams(spark, tmp_path):
     q = streams.start_auto_accept(stream_table(spark, root, "topic_log"), str(tmp_path / "replies"), str(tmp_path / "ck2"))
     q.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "replies")).count() == log_jobs.auto_accept_replies(spark, root).count()
+
+
+def test_zero_watermark_delay_is_refused(spark):
+    import pytest
+
+    placed = stream_table(spark, small(), "placed_events")
+    with pytest.raises(ValueError, match="positive"):
+        streams.watermarked(placed, "0 seconds")
