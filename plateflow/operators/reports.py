@@ -398,3 +398,27 @@ def restaurant_prep_time_quantiles(placed: DataFrame, status: DataFrame, accurac
     return prep.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
         "restaurant_id", "orders", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds")
     )
+
+
+def courier_pickup_wait(placed: DataFrame, status: DataFrame, long_wait: str = "10 minutes", accuracy: int = 10_000) -> DataFrame:
+    """How long ready food waits for a courier, per UTC day of the order being ready.
+
+    For each order that reached READY and then PICKED_UP (first times of
+    each, pickup not before ready): ``orders``, approximate median and 90th
+    percentile of the wait in seconds, and ``long_waits`` = orders that
+    waited more than ``long_wait``.
+    """
+    from plateflow.functions.columns import duration_us
+    from plateflow.operators.lifecycle import first_reached
+
+    limit_s = duration_us(long_wait) / 1_000_000
+    firsts = first_reached(placed, status).select("order_id", "READY", "PICKED_UP")
+    waits = firsts.filter(
+        F.col("READY").isNotNull() & F.col("PICKED_UP").isNotNull() & (F.col("PICKED_UP") >= F.col("READY"))
+    ).select(utc_date("READY").alias("day"), seconds_between("PICKED_UP", "READY").alias("wait"))
+    q = F.percentile_approx("wait", [0.5, 0.9], accuracy)
+    return waits.groupBy("day").agg(
+        F.count(F.lit(1)).alias("orders"),
+        q.alias("_q"),
+        F.sum((F.col("wait") > F.lit(limit_s)).cast("long")).cast("long").alias("long_waits"),
+    ).select("day", "orders", F.col("_q")[0].alias("p50_wait_seconds"), F.col("_q")[1].alias("p90_wait_seconds"), "long_waits")

@@ -465,3 +465,9 @@ def restaurant_prep_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Kitchen time quantiles per restaurant, to spot slow kitchens."""
     placed, status = _tables(spark, root, "placed_events", "status_events")
     return reports.restaurant_prep_time_quantiles(placed, status)
+
+
+def courier_pickup_wait(spark: SparkSession, root: str) -> DataFrame:
+    """Daily wait of ready orders for a courier: quantiles and waits over ten minutes."""
+    placed, status = _tables(spark, root, "placed_events", "status_events")
+    return reports.courier_pickup_wait(placed, status)

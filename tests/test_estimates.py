@@ -226,3 +226,26 @@ def test_reply_latency_daily(spark, scale):
     assert sum(r.requests for r in daily) == len(matches)
     assert sum(r.matched for r in daily) == sum(1 for m in matches if m.matched)
     assert all(r.timed_out == r.requests - r.matched for r in daily)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_courier_pickup_wait(spark, scale):
+    root = tables(scale)
+    rows_ = duck(root).execute(
+        """
+        WITH f AS (SELECT order_id, min(event_time) FILTER (WHERE new_status = 'READY') r,
+                          min(event_time) FILTER (WHERE new_status = 'PICKED_UP') p
+                   FROM (SELECT order_id, new_status, event_time FROM status_events WHERE order_id IS NOT NULL)
+                   GROUP BY order_id)
+        SELECT CAST(r AS DATE), (epoch_us(p) - epoch_us(r)) / 1e6 FROM f WHERE r IS NOT NULL AND p IS NOT NULL AND p >= r
+        """
+    ).fetchall()
+    exact = collections.defaultdict(list)
+    for day, w in rows_:
+        exact[day].append(w)
+    got = reports.courier_pickup_wait(spark, root).collect()
+    assert {r.day for r in got} == set(exact)
+    for r in got:
+        vals = sorted(exact[r.day])
+        assert r.orders == len(vals) and r.long_waits == sum(1 for v in vals if v > 600)
+        assert _within_rank(vals, 0.5, r.p50_wait_seconds) and _within_rank(vals, 0.9, r.p90_wait_seconds)
