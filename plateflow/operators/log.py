@@ -294,14 +294,13 @@ def retention_trim(
     Placed and status topics keep ``order_days``; intro events keep
     ``text_days`` and, per partition from the newest offset back, as many
     records as fit in ``text_bytes`` of values.  Other topics stay whole.
-    ``as_of`` defaults to the newest record time, joined in as a one-row
-    table so the job stays one plan.
+    ``as_of`` defaults to the newest record time, found with one small
+    aggregation and passed on as a literal.
     """
     if as_of is None:
-        newest = log.agg(F.max("timestamp").alias("_as_of")).withColumn("_one", F.lit(1))
-        framed = log.withColumn("_one", F.lit(1)).join(F.broadcast(newest), "_one").drop("_one")
-    else:
-        framed = log.withColumn("_as_of", as_of)
+        newest = log.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        as_of = F.timestamp_micros(F.lit(newest)) if newest is not None else F.lit(None).cast("timestamp")
+    framed = log.withColumn("_as_of", as_of)
     day = F.expr("INTERVAL 1 DAY")
     orders = framed.filter(F.col("topic").isin(S.PLACED_TOPIC, S.STATUS_TOPIC)).filter(
         F.col("timestamp") > F.col("_as_of") - day * order_days

@@ -151,16 +151,14 @@ def item_pair_affinity(placed: DataFrame, min_orders: int = 20) -> DataFrame:
         .filter(F.col("orders") >= min_orders)
     )
     a_counts = item_counts.select(F.col("item").alias("item_a"), F.col("_item_orders").alias("_a_orders"))
-    total = baskets.agg(F.count(F.lit(1)).alias("_baskets")).withColumn("_one", F.lit(1))
+    total = baskets.count()
     return (
         pair_counts.join(a_counts, "item_a")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
         .select(
             "item_a",
             "item_b",
             "orders",
-            (F.col("orders") / F.col("_baskets")).alias("support"),
+            (F.col("orders") / F.lit(total)).alias("support"),
             (F.col("orders") / F.col("_a_orders")).alias("confidence"),
         )
     )

@@ -403,9 +403,7 @@ def stuck_orders(spark: SparkSession, root: str) -> DataFrame:
     """Open orders whose last event is more than an hour old."""
     placed, status, cancelled = _tables(spark, root, "placed_events", "status_events", "cancel_events")
     state = lifecycle.order_current_state(placed, status, cancelled)
-    as_of = lifecycle.newest_event_time(placed, status, cancelled).withColumn("_one", F.lit(1))
-    framed = state.withColumn("_one", F.lit(1)).join(F.broadcast(as_of), "_one")
-    return lifecycle.stuck_orders(framed, F.col("as_of"), "60 minutes")
+    return lifecycle.stuck_orders(state, lifecycle.newest_event_time(placed, status, cancelled), "60 minutes")
 
 
 STUCK_ORDERS_SQL = f"""
