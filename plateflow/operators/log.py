@@ -198,11 +198,7 @@ def idle_gaps(log: DataFrame, threshold: str = "60 seconds", chunk: str = "4 min
     """
     th, ch = duration_us(threshold), max(duration_us(chunk), duration_us(threshold))
     points = log.select("topic", F.unix_micros("timestamp").alias("_t")).distinct()
-    runs = (
-        sessionize(points, ["topic"], "_t", th, ch)
-        .groupBy("topic", "session_seq")
-        .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"))
-    )
+    runs = sessionize(points, ["topic"], "_t", th, ch)
     nxt = runs.select(
         F.col("topic").alias("_topic"),
         (F.col("session_seq") - 1).alias("_seq"),

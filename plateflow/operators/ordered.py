@@ -9,8 +9,8 @@ small table with one row per ``(key, chunk)``:
 
 * :func:`running_total` – running sum, count or max per key, exclusive or
   inclusive of the current row (a distributed prefix scan);
-* :func:`sessionize` – session numbers per key for a gap rule, looking back
-  only one gap, which a halo copy of the previous chunk's tail provides;
+* :func:`sessionize` – sessions per key for a gap rule, looking back only
+  one gap, which a halo copy of the previous chunk's tail provides;
 * :func:`range_sum` – sums over a trailing range frame ``[t - width, t]``,
   with the same halo.
 
@@ -32,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plateflow.session import ensure_checkpoint_dir
+
 _CHUNK = "_chunk"
 
 
@@ -95,23 +97,55 @@ def _with_halo(points: DataFrame, t_col: str, width: int, chunk: int) -> DataFra
     return tagged.withColumn(_CHUNK, F.col("_target.c")).withColumn("_halo", F.col("_target.h")).drop("_target")
 
 
-def sessionize(points: DataFrame, keys: Sequence[str], t_col: str, gap: int, chunk: int) -> DataFrame:
-    """Number the sessions of each key: ``session_seq`` 1, 2, ... in time order.
+def sessionize(
+    points: DataFrame,
+    keys: Sequence[str],
+    t_col: str,
+    gap: int,
+    chunk: int,
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """Sessions of each key for a gap rule, one row per session.
 
     ``points`` holds one row per key and distinct ``t_col`` (a long, e.g.
     epoch microseconds).  A point starts a new session when the previous
     point of its key lies more than ``gap`` before it; points exactly one gap
-    apart stay together.  Returns ``points`` with ``session_seq`` added.
+    apart stay together.  Returns ``keys``, ``session_seq`` (1, 2, ... in
+    time order), ``_start`` and ``_end`` (first and last point) and the sum
+    of each column in ``sums``.
+
+    The points are read once: inside each (key, chunk) a window marks
+    session starts and numbers them locally, and the points fold into
+    per-chunk session pieces, which are checkpointed.  Only those pieces,
+    far fewer than the points, go through the cross-chunk numbering and the
+    final merge.
     """
     keys = list(keys)
     tagged = _with_halo(points, t_col, gap, chunk)
     w = Window.partitionBy(*keys, _CHUNK).orderBy(t_col)
     prev = F.lag(t_col).over(w)
     flagged = tagged.withColumn(
-        "_start", F.when(prev.isNull() | (F.col(t_col) - prev > F.lit(gap)), 1).otherwise(0)
+        "_opens", F.when(prev.isNull() | (F.col(t_col) - prev > F.lit(gap)), 1).otherwise(0)
     ).filter(~F.col("_halo"))
-    flagged = flagged.drop(_CHUNK, "_halo")
-    return running_total(flagged, keys, t_col, F.col("_start"), "session_seq", "sum", True, chunk).drop("_start")
+    local = Window.partitionBy(*keys, _CHUNK).orderBy(t_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("_piece", F.sum("_opens").over(local))
+    pieces = flagged.groupBy(*keys, F.col(_CHUNK).alias("_in_chunk"), "_piece").agg(
+        F.min(t_col).alias("_start"),
+        F.max(t_col).alias("_end"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+    # A piece numbered 0 continues the last session of an earlier chunk.
+    # The pieces are written to the cluster's checkpoint folder once, so
+    # the two branches of the cross-chunk numbering read them instead of
+    # recomputing the points.
+    ensure_checkpoint_dir(points.sparkSession)
+    pieces = pieces.withColumn("_new", (F.col("_piece") > 0).cast("long")).checkpoint()
+    numbered = running_total(pieces, keys, ["_in_chunk", "_piece"], F.col("_new"), "session_seq", "sum", True, 1 << 16)
+    return numbered.groupBy(*keys, "session_seq").agg(
+        F.min("_start").alias("_start"),
+        F.max("_end").alias("_end"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
 
 
 def range_sum(

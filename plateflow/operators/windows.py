@@ -96,13 +96,14 @@ def customer_session_spend(
         .groupBy("customer_id", F.unix_micros(time_col).alias("_t"))
         .agg(F.sum("total_amount").alias("_spend"), F.count(F.lit(1)).alias("_orders"))
     )
-    numbered = sessionize(points, ["customer_id"], "_t", gap_us, chunk_us)
-    return numbered.groupBy("customer_id", "session_seq").agg(
-        F.timestamp_micros(F.min("_t")).alias("session_start"),
-        F.timestamp_micros(F.max("_t")).alias("session_end"),
-        F.sum("_spend").cast("decimal(28,2)").alias("spend"),
-        F.sum("_orders").cast("long").alias("orders"),
-    ).drop("session_seq")
+    sessions = sessionize(points, ["customer_id"], "_t", gap_us, chunk_us, ["_spend", "_orders"])
+    return sessions.select(
+        "customer_id",
+        F.timestamp_micros("_start").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"),
+        F.col("_spend").cast("decimal(28,2)").alias("spend"),
+        F.col("_orders").cast("long").alias("orders"),
+    )
 
 
 def courier_pickups_sliding(
