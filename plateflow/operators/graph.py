@@ -1,11 +1,12 @@
-"""Delivery zones: connected components of restaurants linked by shared couriers.
+"""Connected components, and the delivery zones built on them.
 
-Components are found by min-label propagation on the bipartite
-restaurant-courier graph: every courier takes the least label among its
-restaurants, every restaurant the least label among its couriers, until no
-label changes.  Each round is two equi-joins and two partial aggregations;
-the label tables are checkpointed into the cluster's checkpoint folder every
-round so that lineage stays short and a lost executor costs one round.
+Components are found by star contraction: in turn, every node hands its
+larger neighbours, then its smaller ones, to the least node it knows.  A path
+shrinks to a star in a number of rounds that grows with the logarithm of its
+length, and the loop ends only when no link changes any more.  Each round is
+equi-joins and partial aggregations; the links are checkpointed into the
+cluster's checkpoint folder so that lineage stays short and a lost executor
+costs one round.
 """
 
 from __future__ import annotations
@@ -28,44 +29,54 @@ def restaurant_courier_edges(placed: DataFrame, status: DataFrame) -> DataFrame:
     return orders.join(pickups, "order_id").select("restaurant_id", "courier_id").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Component label (least restaurant id) of every restaurant and courier in ``edges``.
+def _to_least(links: DataFrame) -> DataFrame:
+    """For links ``(u, v)``: every ``v`` and ``u`` itself, linked to the least node that ``u`` knows."""
+    least = links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return links.join(least, "u")
 
-    Returns ``(restaurant_labels, courier_labels)`` with columns
-    ``restaurant_id, component_id`` and ``courier_id, component_id``.
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Component of every node in ``links`` (columns ``u`` and ``v``): ``node``, ``component``.
+
+    The component is the least node reachable.  Links have no direction;
+    repeated links, links of a node to itself and links with a null end
+    do no harm (a node only linked to itself is its own component, a null
+    end is left out).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("restaurant_id").distinct().withColumn("component_id", F.col("restaurant_id")).checkpoint()
-    for _ in range(max_rounds):
-        courier_labels = edges.join(labels, "restaurant_id").groupBy("courier_id").agg(F.min("component_id").alias("component_id"))
-        proposed = (
-            edges.join(courier_labels, "courier_id")
-            .groupBy("restaurant_id")
-            .agg(F.min("component_id").alias("proposed"))
-        )
-        updated = (
-            labels.join(proposed, "restaurant_id", "left")
-            .select("restaurant_id", F.least("component_id", F.coalesce("proposed", "component_id")).alias("component_id"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component_id", "_old"), "restaurant_id").filter(
-            F.col("component_id") != F.col("_old")
-        )
-        labels = updated
-        if changed.isEmpty():
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select("u", "v").filter(F.col("u").isNotNull() & F.col("v").isNotNull())
+    # Links point from the larger to the smaller node.
+    stars = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    loops = stars.filter(F.col("u") == F.col("v")).select("u", "v")
+    current = stars.filter(F.col("u") != F.col("v"))
+    state = None
+    while True:
+        both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _to_least(both).filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _to_least(large)
+        hop = F.explode(F.array(F.struct(F.col("u").alias("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
+        current = small.select(hop.alias("e")).select("e.u", "e.v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
+        # The same links twice in a row mean that only stars are left.
+        digest = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        seen = current.agg(F.count(F.lit(1)), digest).first()
+        if seen == state or seen[0] == 0:
             break
-    courier_labels = edges.join(labels, "restaurant_id").groupBy("courier_id").agg(F.min("component_id").alias("component_id"))
-    return labels, courier_labels
+        state = seen
+    found = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = current.select("v").union(loops.select("v")).distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return found.union(roots).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def restaurant_courier_components(placed: DataFrame, status: DataFrame) -> DataFrame:
     """Each linked restaurant with its zone id and the zone's restaurant and courier counts."""
-    edges = restaurant_courier_edges(placed, status)
-    restaurants, couriers = connected_components(edges)
-    r_count = restaurants.groupBy("component_id").agg(F.count(F.lit(1)).alias("restaurants"))
-    c_count = couriers.groupBy("component_id").agg(F.count(F.lit(1)).alias("couriers"))
-    return restaurants.join(r_count, "component_id").join(c_count, "component_id").select(
+    ensure_checkpoint_dir(placed.sparkSession)
+    edges = restaurant_courier_edges(placed, status).checkpoint()
+    # One link per restaurant and courier: to the least restaurant of that courier.
+    hubs = edges.groupBy("courier_id").agg(F.min("restaurant_id").alias("v"))
+    zones = connected_components(edges.join(hubs, "courier_id").select(F.col("restaurant_id").alias("u"), "v").distinct())
+    zones = zones.select(F.col("node").alias("restaurant_id"), F.col("component").alias("component_id")).checkpoint()
+    couriers = hubs.join(zones, hubs.v == zones.restaurant_id).groupBy("component_id").agg(F.count(F.lit(1)).alias("couriers"))
+    restaurants = zones.groupBy("component_id").agg(F.count(F.lit(1)).alias("restaurants"))
+    return zones.join(restaurants, "component_id").join(couriers, "component_id").select(
         "restaurant_id", "component_id", "restaurants", "couriers"
     )
