@@ -22,7 +22,7 @@ from plateflow.operators.ordered import running_total
 from plateflow.session import ensure_checkpoint_dir
 
 # Rows that one range of the global order should hold.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 4000
 TICKS = 1 << 40
 
 
