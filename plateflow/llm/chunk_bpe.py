@@ -14,7 +14,8 @@ Works with vocabularies that drop white space: there, words between white
 space are encoded independently of each other, which makes the repaired
 result equal to that of encoding the whole text.
 
-Identical texts are encoded once.  Texts cross the network once, by digest.
+Identical texts are encoded once.  Texts cross the network once, compressed,
+by digest.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from plateflow.session import ensure_checkpoint_dir
 
@@ -42,6 +45,8 @@ ROWS = 1000
 # Control characters that Python takes for white space, but vocabularies do not.
 _CONTROLS = re.compile("[\x1c-\x1f\x85]")
 _SPACE = re.compile("[ \t\n\r]+")
+# Latin letters, composed, with a full stop or comma at the end if any.
+_PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+[.,]?")
 
 
 class WordEncoder(dict):
@@ -54,9 +59,28 @@ class WordEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.packed = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.tokens = [self.tokenizer.id_to_token(n) or "" for n in range(self.tokenizer.get_vocab_size())]
+        self.signs = {sign: self.tokenizer.encode(sign, add_special_tokens=False).ids for sign in ".,"}
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Plain words can go straight to the merges if that gives what the whole tokenizer gives.
+        samples = ["Word", "words", "\u00dcber", "\u00c9t\u00e9", "ma\u00f1ana"]
+        self.direct = all(self._merge(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in samples)
+
+    def _merge(self, word: str) -> list[int]:
+        word = word.lower()
+        if not word.isascii():
+            word = self.bytes.pre_tokenize_str(word)[0][0]
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if self.direct and _PLAIN.fullmatch(word):
+            # Letters and signs are never merged with each other.
+            core = word.rstrip(".,")
+            ids = self._merge(core)
+            if core != word:
+                ids += self.signs[word[-1]]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= MEMO_WORDS:
             self.clear()
         value = self[word] = np.array(ids, self.packed).tobytes()
@@ -67,7 +91,10 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, _SPACE.split(text) if _CONTROLS.search(text) else text.split()))
 
     def decode(self, packed: bytes) -> str:
-        return self.tokenizer.decode(np.frombuffer(packed, self.packed).tolist(), skip_special_tokens=False)
+        ids = np.frombuffer(packed, self.packed).tolist()
+        if self.tokenizer.decoder is None:  # tokens are then set apart by spaces
+            return " ".join(map(self.tokens.__getitem__, ids))
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
 @lru_cache(maxsize=2)
@@ -146,12 +173,20 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     place = F.struct("text_key", "n")
     shared = pieces.groupBy("chunk").agg(F.min(place).alias("home"), F.max(place).alias("last")).filter("home != last")
 
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            yield pd.DataFrame({"text_key": batch["text_key"], "packed": [pack(t.encode("utf-8", "surrogatepass")) for t in batch["text"]]})
+
+    def plain(packed: bytes) -> str:
+        return zstandard.decompress(packed).decode("utf-8", "surrogatepass")
+
     def encode_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(vocabulary)
         for batch in batches:
             rows = []
-            for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
-                parts = chunks(text)
+            for packed, wanted in zip(batch["packed"], batch["wanted"], strict=True):
+                parts = chunks(plain(packed))
                 rows += [(w["chunk"], encoder.encode(parts[w["n"]])) for w in wanted]
             yield pd.DataFrame(rows, columns=["chunk", "ids"])
 
@@ -160,7 +195,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 part, rows = batch.iloc[start : start + ROWS], []
-                for key, text, known in zip(part["text_key"], part["text"], part["known"], strict=True):
+                for key, content, known in zip(part["text_key"], part["packed"], part["known"], strict=True):
+                    text = plain(content)
                     if known is None:
                         packed = encoder.encode(text)
                     else:
@@ -170,11 +206,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
                 yield pd.DataFrame(rows, columns=["text_key", "n_tokens", "ids", "decoded"])
 
     # Both uses of the distinct texts read the same shuffle.
-    texts = keyed.groupBy("text_key").agg(F.any_value("text").alias("text"))
+    stored = keyed.select("text_key", "text").mapInPandas(compress, "text_key binary, packed binary")
+    stored = stored.select(F.coalesce("text_key", F.lit(b"")).alias("text_key"), "packed")
+    texts = stored.groupBy("text_key").agg(F.any_value("packed").alias("packed"))
     homes = shared.groupBy(F.col("home.text_key").alias("text_key")).agg(F.collect_list(F.struct("home.n", "chunk")).alias("wanted"))
-    encoded = texts.join(homes, "text_key").select("text", "wanted").mapInPandas(encode_shared, "chunk binary, ids binary")
+    encoded = texts.join(homes, "text_key").select("packed", "wanted").mapInPandas(encode_shared, "chunk binary, ids binary")
     known = pieces.join(encoded, "chunk").groupBy("text_key").agg(F.collect_list(F.struct("n", "ids")).alias("known"))
-    return texts.join(known, "text_key", "left").select("text_key", "text", "known").mapInPandas(
+    return texts.join(known, "text_key", "left").select("text_key", "packed", "known").mapInPandas(
         encode_all, "text_key binary, n_tokens long, ids binary, decoded string"
     )
 
