@@ -447,8 +447,7 @@ def delivery_eta_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted delivery seconds for orders still in flight."""
     from plateflow.operators import models
 
-    placed, status, couriers = _tables(spark, root, "placed_events", "status_events", "couriers")
-    return models.delivery_eta(placed, status, couriers)
+    return models.delivery_eta(*_tables(spark, root, "placed_events", "status_events", "couriers", "cancel_events"))
 
 
 def demand_forecast_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -11,23 +11,33 @@ or removed (old versions are left to the table's retention process).
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def _read_if_there(spark: SparkSession, path: str) -> list[Row] | None:
+    """The lines of a text file, or None if no such file exists.
+
+    Any other error is raised: a storage fault must not look like an absent
+    table or an uncommitted batch.
+    """
+    try:
+        return spark.read.text(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{folder}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return _read_if_there(spark, f"{folder}/_SUCCESS") is not None
 
 
 def write_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
@@ -92,15 +102,15 @@ def latest_per_key(changelog: DataFrame, keys: Sequence[str], order: Sequence[st
     return latest.filter(~F.col("_last._dead")).select(*out)
 
 
-def _new_version() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+def _versions(spark: SparkSession, table_path: str) -> list[str]:
+    return sorted(r[0] for r in _read_if_there(spark, f"{table_path}/_versions/*") or [])
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[str]:
-    try:
-        return sorted(r[0] for r in spark.read.text(f"{table_path}/_versions/*").collect())
-    except Exception:
-        return []
+def _next_version(spark: SparkSession, table_path: str) -> str:
+    """A name that sorts after all versions of the table, whatever any machine's clock says."""
+    versions = _versions(spark, table_path)
+    number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+    return f"{number:015d}-{uuid.uuid4().hex}"
 
 
 def publish_version(df: DataFrame, table_path: str, partition_by: Sequence[str] = ()) -> str:
@@ -111,7 +121,7 @@ def publish_version(df: DataFrame, table_path: str, partition_by: Sequence[str]
     newest marked version, so they see the old table or the new one, never
     a partial write, and nothing is overwritten or deleted.
     """
-    version = _new_version()
+    version = _next_version(df.sparkSession, table_path)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -130,10 +140,12 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def upsert(spark: SparkSession, table_path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
-    """Merge ``changes`` into a versioned table: per key the newest row by ``order`` wins."""
+    """Merge ``changes`` into a versioned table: per key the newest row by ``order`` wins, of equals the one written last."""
     current = read_current(spark, table_path)
-    merged = changes if current is None else current.unionByName(changes)
-    return publish_version(latest_per_key(merged, keys, order), table_path)
+    merged = changes.withColumn("_write", F.lit(1))
+    if current is not None:
+        merged = current.withColumn("_write", F.lit(0)).unionByName(merged)
+    return publish_version(latest_per_key(merged, keys, [*order, "_write"]).drop("_write"), table_path)
 
 
 def replace_days(df: DataFrame, table_path: str, day_col: str = "day") -> str:

@@ -9,7 +9,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from plateflow.operators import models, reports as R, sessions, windows
+from plateflow.operators import graph, models, reports as R, sessions, windows
 from plateflow.plans import analytics, reports
 from plateflow.sources.sinks import latest_per_key
 from plateflow.sources.tables import read_table
@@ -159,12 +159,37 @@ def test_cancellation_model_beats_base_rate(spark):
     assert auc > 0.5
 
 
-def test_delivery_eta_beats_mean(spark):
+def test_delivery_eta_covers_open_orders_only(spark):
     root = tables("sf0.01")
-    placed, status, couriers = (read_table(spark, root, n) for n in ("placed_events", "status_events", "couriers"))
-    pred = models.delivery_eta(placed, status, couriers)
-    assert pred.filter(F.col("predicted_delivery_seconds") < 0).count() == 0
-    assert pred.count() > 0
+    names = ("placed_events", "status_events", "couriers", "cancel_events")
+    placed, status, couriers, cancelled = (read_table(spark, root, n) for n in names)
+    pred = models.delivery_eta(placed, status, couriers, cancelled).cache()
+    assert pred.count() > 0 and pred.filter(F.col("predicted_delivery_seconds") < 0).count() == 0
+    assert pred.join(cancelled, "order_id", "left_semi").count() == 0
+
+
+def test_encoding_leaves_out_the_row_itself(spark):
+    rows = spark.createDataFrame([("a", 1.0, True), ("a", 0.0, True), ("a", None, False), (None, 1.0, True)], "k string, y double, t boolean")
+    got = models.with_target_encoding(rows, F.col("t"), "k", "y", "m", prior_weight=1.0).collect()
+    mean = 2 / 3
+    expected = {("a", 1.0): mean / 2, ("a", 0.0): (1 + mean) / 2, ("a", None): (1 + mean) / 3, (None, 1.0): mean}
+    assert {(r.k, r.y): round(r.m, 9) for r in got} == {k: round(v, 9) for k, v in expected.items()}
+
+
+def test_demand_forecast_keeps_quiet_restaurants(spark):
+    rows = [("old", "2026-01-01 12:00:00", 4), ("new", "2026-02-10 09:00:00", 2)]
+    hourly = spark.createDataFrame(rows, "restaurant_id string, h string, orders long").select(
+        "restaurant_id", F.to_timestamp("h").alias("hour_start"), "orders"
+    )
+    got = models.demand_forecast(hourly).collect()
+    assert len(got) == 48
+    assert sum(r.forecast_orders > 0 for r in got if r.restaurant_id == "old") == 1
+
+
+def test_chain_of_links_is_one_component(spark):
+    links = spark.createDataFrame([(n, n + 1) for n in range(300)] + [(900, 900), (None, 4)], "u long, v long")
+    got = {r.node: r.component for r in graph.connected_components(links).collect()}
+    assert got == {n: 0 for n in range(301)} | {900: 900}
 
 
 def test_demand_forecast_beats_zero_on_held_out_day(spark):

@@ -132,3 +132,16 @@ def test_late_split_adds_up(spark, root, tmp_path):
     placed = read_table(spark, root, "placed_events")
     late_keys = flags.filter("late").select("partition", "offset")
     assert counts["late"] == placed.join(late_keys, ["partition", "offset"], "left_semi").count()
+
+
+def test_of_equal_times_the_later_write_wins(spark, tmp_path):
+    table = str(tmp_path / "state")
+    for status in ("PICKED_UP", "DELIVERED"):
+        change = spark.createDataFrame([("o1", 5, status)], "order_id string, at long, status string")
+        sinks.upsert(spark, table, change, ["order_id"], ["at"])
+    assert [tuple(r) for r in sinks.read_current(spark, table).select("order_id", "at", "status").collect()] == [("o1", 5, "DELIVERED")]
+
+
+def test_a_read_fault_is_no_absent_table(spark):
+    with pytest.raises(Exception, match="nosuchstore"):
+        sinks.read_current(spark, "nosuchstore://bucket/table")
