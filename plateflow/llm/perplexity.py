@@ -152,12 +152,14 @@ def surprise(docs: DataFrame, chances: DataFrame) -> DataFrame:
     return dealt.cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, lang string, units long, nats double")
 
 
-def text_quality(docs: DataFrame, labels: DataFrame, tail: float = 0.001, slack: float = 0.05) -> DataFrame:
+def text_quality(docs: DataFrame, labels: DataFrame, tail: float = 0.001, slack: float = 0.15) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, lang, perplexity, lowest, highest, kept``.
 
-    Trusted text is that of documents with ``quality`` 1 in ``labels``.  Per
-    language, ``lowest`` and ``highest`` are the ``tail`` and ``1 - tail``
-    quantiles of trusted documents' perplexity, widened by ``slack``.  A
+    Trusted text is that of documents with ``quality`` 1 in ``labels``.  A
+    fifth of them, by checksum of their id, is kept from the model: text it
+    has seen looks better than it is.  Per language, ``lowest`` and
+    ``highest`` are the ``tail`` and ``1 - tail`` quantiles of that fifth's
+    perplexity, widened by ``slack``.  A
     language without trusted documents has the limits of all languages
     together; without any trusted text all documents are kept.  A null text
     counts as empty; an empty text has the average perplexity and is kept.
@@ -166,12 +168,16 @@ def text_quality(docs: DataFrame, labels: DataFrame, tail: float = 0.001, slack:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), text)
     trusted = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().checkpoint()
-    ids = F.broadcast(trusted) if trusted.count() <= SENT_IDS else trusted
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    taught, judges = trusted.filter(~unseen), trusted.filter(unseen)
+    if taught.isEmpty() or judges.isEmpty():  # too few to set any apart
+        taught = judges = trusted
+    ids = F.broadcast(taught) if taught.count() <= SENT_IDS else taught
     trained = gram_counts(docs.join(ids, "doc_id")).checkpoint()
     chances = gram_chances(trained, gram_counts(docs)).checkpoint()
     scored = surprise(docs, chances).checkpoint()
 
-    known = scored.join(trusted, "doc_id")
+    known = scored.join(judges, "doc_id")
     average = known.agg(F.sum("nats") / F.sum("units")).first()[0]
     if average is None:
         average = 0.0
