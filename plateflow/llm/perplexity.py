@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ from plateflow.session import ensure_checkpoint_dir
 ORDER = 4
 UNIT = 16
 # Characters in one block of documents, on average.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
+# Characters that a task looks at together.
+SLICE_CHARS = 1_000_000
 # More trusted ids than this (8 bytes each) are joined by shuffling instead of sent to every task.
 SENT_IDS = 2_000_000
 # A short text says little: perplexity is taken as if so many characters of average trusted text preceded it.
@@ -69,14 +72,28 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, ids[real], starts.astype(int)
 
 
+def slices(texts: list[str]) -> Iterator[slice]:
+    """Runs of texts of about a million characters; longer texts stand alone."""
+    start = chars = 0
+    for n, text in enumerate(texts):
+        if n > start and chars + len(text) > SLICE_CHARS:
+            yield slice(start, n)
+            start, chars = n, 0
+        chars += len(text)
+    if texts:
+        yield slice(start, len(texts))
+
+
 def gram_counts(texts: DataFrame) -> DataFrame:
     """``gram, n``: how often each gram occurs in ``texts`` (column ``text``)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, ids, _ = grams(batch["text"].to_list())
-            n = np.bincount(ids, minlength=len(keys))
-            yield pd.DataFrame({"gram": keys[n > 0], "n": n[n > 0]})
+            texts = batch["text"].to_list()
+            for part in slices(texts):
+                keys, ids, _ = grams(texts[part])
+                n = np.bincount(ids, minlength=len(keys))
+                yield pd.DataFrame({"gram": keys[n > 0], "n": n[n > 0]})
 
     return texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -130,21 +147,37 @@ def surprise(docs: DataFrame, chances: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``lang``, ``text``): its units and their total surprise in nats."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.lit(chars // BLOCK_CHARS + 1)).alias("block")
-    dealt = docs.select(block, "doc_id", "lang", "text").groupBy("block")
+
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            batch["text"] = [pack(text.encode("utf-8", "surrogatepass")) for text in batch["text"]]
+            yield batch
+
+    def plain(packed: pd.Series) -> list[str]:
+        return [zstandard.decompress(text).decode("utf-8", "surrogatepass") for text in packed]
+
+    stored = docs.select(block, "doc_id", "lang", "text").mapInPandas(compress, "block long, doc_id long, lang string, text binary")
+    dealt = stored.groupBy("block")
 
     def ask(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"asks": group["block"].iloc[0], "gram": grams(group["text"].to_list())[0]})
+        texts = plain(group["text"])
+        asked = np.unique(np.concatenate([grams(texts[part])[0] for part in slices(texts)]))
+        return pd.DataFrame({"asks": group["block"].iloc[0], "gram": asked})
 
     def score(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        if group.empty:
-            return pd.DataFrame({"doc_id": [], "lang": [], "units": [], "nats": []})
-        keys, ids, starts = grams(group["text"].to_list())
         known = known.sort_values("gram")
-        # Grams across the end of one text and the start of the next have no chance and are not among ids.
-        place = np.searchsorted(known["gram"].to_numpy(), keys).clip(0, len(known) - 1)
-        nats = -np.log(known["chance"].to_numpy()[place])
-        sums = np.add.reduceat(nats[ids], starts)
-        return pd.DataFrame({"doc_id": group["doc_id"], "lang": group["lang"], "units": np.diff(np.append(starts, len(ids))), "nats": sums})
+        names, surprises = known["gram"].to_numpy(), -np.log(known["chance"].to_numpy())
+        texts, units, nats = plain(group["text"]), [], []
+        for part in slices(texts):
+            keys, ids, starts = grams(texts[part])
+            # Grams across the end of one text and the start of the next have no chance and are not among ids.
+            place = np.searchsorted(names, keys).clip(0, len(names) - 1)
+            nats.append(np.add.reduceat(surprises[place][ids], starts))
+            units.append(np.diff(np.append(starts, len(ids))))
+        if not texts:
+            return pd.DataFrame({"doc_id": [], "lang": [], "units": [], "nats": []})
+        return pd.DataFrame({"doc_id": group["doc_id"], "lang": group["lang"], "units": np.concatenate(units), "nats": np.concatenate(nats)})
 
     # Both uses of the dealt texts read the same shuffle.
     asked = dealt.applyInPandas(ask, "asks long, gram long")
@@ -174,7 +207,7 @@ def text_quality(docs: DataFrame, labels: DataFrame, tail: float = 0.001, slack:
         taught = judges = trusted
     ids = F.broadcast(taught) if taught.count() <= SENT_IDS else taught
     trained = gram_counts(docs.join(ids, "doc_id")).checkpoint()
-    chances = gram_chances(trained, gram_counts(docs)).checkpoint()
+    chances = gram_chances(trained, gram_counts(docs).checkpoint()).checkpoint()
     scored = surprise(docs, chances).checkpoint()
 
     known = scored.join(judges, "doc_id")
