@@ -1,10 +1,13 @@
 """Near-duplicate vectors found with a forest of random-projection trees.
 
 Each tree splits the vectors at the median of a random projection, again and
-again.  A vector close to the split goes to both sides, so near neighbours
-rarely part, and a pair that parts in one tree meets in another.  The splits
-are fitted on a bounded sample; every vector is then sent down every tree,
-and vectors are compared with those in their leaves only.
+again.  A vector close to the split goes to both sides.  How close follows from
+the distance of linked vectors, not from how far the node's vectors spread, so
+linked pairs rarely part however dense their surroundings, and a pair that
+parts in one tree meets in another.  Where such a split would not save
+comparisons, as in a dense group, the node stays whole.  The splits are fitted
+on a bounded sample; every vector is then sent down every tree, and vectors
+are compared with those in their leaves only.
 
 Pairs are never listed.  A leaf adds up how many partners each of its vectors
 has, counting a pair only in the first leaf that both share, and passes on
@@ -32,8 +35,11 @@ TREES = 6
 # they are then compared in blocks, which costs time but loses nothing.
 SAMPLE = 10_000
 LEAF_ROWS = 1000
-# Half-width of the band that goes to both sides, in standard deviations of the projection.
-SPILL = 0.25
+# Half-width of the band that goes to both sides, in distances of the farthest linked pair.  Projected on a
+# random direction, such a pair lies a normally distributed number of these distances apart.
+SPILL = 0.6
+# Both sides of a split together need fewer comparisons than the node if each has less than this share of it.
+WORTHWHILE = 0.7
 BLOCK_ROWS = 1500
 
 
@@ -48,19 +54,22 @@ class Split:
     right: Split | int
 
 
-def grow_forest(sample: np.ndarray, leaf: float, seed: int = 5) -> list[Split | int]:
-    """Trees over unit vectors whose leaves hold about ``leaf`` of the sample; leaves are numbered throughout."""
+def grow_forest(sample: np.ndarray, leaf: float, least: float, seed: int = 5) -> list[Split | int]:
+    """Trees over unit vectors that keep pairs with a cosine of ``least`` together.
+
+    Leaves hold about ``leaf`` of the sample, or more where vectors are dense; they are numbered throughout.
+    """
     rng = np.random.default_rng(seed)
+    spread = SPILL * max(0.0, 2 - 2 * least) ** 0.5
     leaves = iter(range(1 << 31))
 
     def grow(rows: np.ndarray) -> Split | int:
         if len(rows) > max(leaf, 8):
             direction = rng.standard_normal(rows.shape[1])
             at = rows @ direction
-            middle, spread = np.median(at), SPILL * at.std()
+            middle = np.median(at)
             left, right = rows[at <= middle + spread], rows[at >= middle - spread]
-            # A cluster that no split takes apart stays together.
-            if max(len(left), len(right)) < 0.9 * len(rows):
+            if max(len(left), len(right)) < WORTHWHILE * len(rows):
                 return Split(direction, middle - spread, middle + spread, grow(left), grow(right))
         return next(leaves)
 
@@ -120,16 +129,23 @@ def _count_links(kind: str, least: float):
         names, column = np.unique(earlier, return_inverse=True)
         before = np.zeros((len(group), len(names)), np.float32)
         before[members, column] = 1
+        # Vectors that met in one large leaf before come first, and are compared with the rest only.
+        met = before[:, before.sum(axis=0).argmax()] if len(names) else np.zeros(len(group))
+        order, known = np.argsort(-met, kind="stable"), int(met.sum())
+        rows, nodes, copies, block, before = rows[order], nodes[order], copies[order], block[order], before[order]
         partners, root = np.zeros(len(group), np.int64), np.arange(len(group))
         for start in range(0, len(group), 512):
             part = slice(start, start + 512)
-            close = rows[part] @ rows.T >= least
-            close[np.arange(len(close)), np.arange(start, start + len(close))] = False
+            new = known if start + 512 <= known else 0
+            close = rows[part] @ rows[new:].T >= least
+            if not new:
+                close[np.arange(len(close)), np.arange(start, start + len(close))] = False
             if across:
-                close &= block[part, None] != block[None, :]
-            partners[part] = (close & (before[part] @ before.T == 0)) @ copies
-            for a in np.flatnonzero(close.any(axis=1)):
-                near = np.unique(root[np.append(np.flatnonzero(close[a]), start + a)])
+                close &= block[part, None] != block[None, new:]
+            linked = np.flatnonzero(close.any(axis=1))
+            partners[start + linked] = (close[linked] & (before[start + linked] @ before[new:].T == 0)) @ copies[new:]
+            for a in linked:
+                near = np.unique(root[np.append(np.flatnonzero(close[a]) + new, start + a)])
                 if len(near) > 1:
                     root[np.isin(root, near)] = near[0]
         top = pd.Series(nodes).groupby(root).transform("min").to_numpy()
@@ -161,7 +177,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).toPandas()
     share = len(sample) / max(1, nodes.count())
-    forest = grow_forest(unit_rows(sample["packed"], kind), LEAF_ROWS * share) if len(sample) else [0]
+    forest = grow_forest(unit_rows(sample["packed"], kind), LEAF_ROWS * share, least) if len(sample) else [0]
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

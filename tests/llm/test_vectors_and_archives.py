@@ -31,6 +31,20 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert vector_forest.near_vectors(empty).count() == 0
 
 
+def test_links_inside_a_dense_group_many_leaves_large(spark, monkeypatch):
+    monkeypatch.setattr(vector_forest, "LEAF_ROWS", 40)
+    rng = np.random.default_rng(4)
+    centre = rng.standard_normal(64)
+    # Cosines in the group are about 0.91 to 0.94.
+    group = centre / np.linalg.norm(centre) + 0.0355 * rng.standard_normal((2000, 64))
+    unit = np.concatenate([group, rng.standard_normal((4000, 64))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    found = vector_forest.near_vectors(spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>"))
+    assert links[:2000].min() > 100
+    assert [r.n_links for r in found.orderBy("vec_id").collect()] == links.tolist()
+
+
 def record(version: int, number: int, payload: bytes) -> bytes:
     head = b"HTTP/1.1 200 OK\r\nX-Capture-Number: %d\r\nContent-Length: %d\r\n\r\n" % (number, len(payload))
     extra = b"200 - - 0 file.arc " if version == 2 else b""
