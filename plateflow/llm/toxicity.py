@@ -39,6 +39,10 @@ SPAN = 6
 # Longer words are scored in overlapping pieces of this length.
 PIECE = 24
 MEMO_WORDS = 400_000
+# A word that clean documents hold too is still suspect if it is in so many toxic documents, and in so many
+# times the share of them: clean documents may quote an insult or be labelled wrongly.
+SUSPECT_DOCUMENTS = 5
+SUSPECT_RATIO = 5
 
 _OFFSETS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -162,10 +166,11 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 3) -> ToxicWor
     bags = [list({spelled(w.lower())[:PIECE] for s in _SENTENCE.split(t) for w in units(s)}) for t in texts]
     vocabulary = {w: n for n, w in enumerate(sorted({w for bag in bags for w in bag}))}
     words, members = list(vocabulary), [np.array([vocabulary[w] for w in bag], int) for bag in bags]
-    clean_words = np.zeros(len(words), bool)
-    for bag, bad in zip(members, toxic, strict=True):
-        if not bad:
-            clean_words[bag] = True
+    clean_docs, toxic_docs = (
+        np.bincount(np.concatenate([b for b, bad in zip(members, toxic, strict=True) if bad == k]), minlength=len(words)) for k in (False, True)
+    )
+    ratio = (toxic_docs / toxic.sum()) / ((clean_docs + 1) / (~toxic).sum())
+    clean_words = (clean_docs > 0) & ((toxic_docs < SUSPECT_DOCUMENTS) | (ratio < SUSPECT_RATIO))
     codes = letters(words)
     # How much likelier each letter triple is in toxic documents, counted once per document and by its length.
     counts = np.full((2, 32768), 1e-3)
@@ -183,8 +188,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 3) -> ToxicWor
     score[clean_words] = -np.inf
     worst = lambda values, most: np.unique(np.concatenate([b[np.argsort(-values[b])[:most]] for b, bad in zip(members, toxic, strict=True) if bad and len(b)]))
     clean = np.flatnonzero(clean_words)
-    # Words that many toxic documents and no clean one hold are suspects whatever their letters.
-    toxic_docs = np.bincount(np.concatenate([b for b, bad in zip(members, toxic, strict=True) if bad]), minlength=len(words))
+    # Words that many toxic documents and hardly any clean one hold are suspects whatever their letters.
     common = np.flatnonzero((toxic_docs >= max(5, 0.02 * toxic.sum())) & ~clean_words)
     for _ in range(3):
         suspects = np.union1d(worst(score, 1), common)

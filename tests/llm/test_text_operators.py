@@ -156,6 +156,18 @@ def test_toxic_words_are_found_with_letters_inserted():
     assert max(map(score, ["oh linear", "resolute sailor"])) < 0.5
 
 
+def test_an_insult_in_a_few_clean_documents_stays_toxic():
+    # Made-up training texts: "grumbel" and "snorf" stand for insults, also quoted in a few texts labelled clean.
+    rng = np.random.default_rng(1)
+    word = lambda: "".join(rng.choice(list("aeioulnrst"), 6))
+    insult = lambda n: ("grumbel", "snorf")[n % 8 == 0] if n % 4 == 0 else {101: "grumbel", 203: "snorf", 301: "snorf"}.get(n, "")
+    texts = [" ".join(word() for _ in range(30)) + f" {insult(n)} end." for n in range(600)]
+    machine = toxicity.train(texts, [int(n % 4 == 0) for n in range(600)])
+    score = lambda text: machine.chance(max(machine.margins(toxicity.units(text))))
+    assert min(map(score, ["oh grumbel", "a gru-mbel!", "Snorf"])) > 0.5
+    assert max(map(score, ["oh linear", "resolute sailor"])) < 0.5
+
+
 def test_toxicity_without_labels_of_both_kinds(docs, labels):
     found = by_id(toxicity.toxic_documents(docs, labels))
     assert all(row.predicted == 0 and 0 <= row.score <= 1 for row in found.values())
