@@ -44,6 +44,10 @@ MEMO_WORDS = 400_000
 SUSPECT_DOCUMENTS = 5
 SUSPECT_RATIO = 5
 
+# Weights of letter triples: those of Latin letters come first, each with a place of its own; all others share the rest.
+LATIN_TRIPLES = 32768
+TRIPLES = 4 * LATIN_TRIPLES
+
 _OFFSETS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 # Letters set apart by spaces, as in "i d i o t": made-up spellings to slip past a word list.
@@ -51,8 +55,9 @@ _SPELLED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 
 
 def _letter_codes() -> np.ndarray:
-    """1 to 26 for a to z with or without accents, 27 to 31 for all other characters."""
-    codes = 27 + np.arange(0x10000) % 5
+    """1 to 26 for a to z with or without accents, 27 to 31 for other Latin characters, from 32 on one for each letter of other scripts."""
+    codes = 32 + np.arange(0x10000)
+    codes[:0x250] = 27 + np.arange(0x250) % 5
     for c in range(0x250):
         base = unicodedata.normalize("NFKD", chr(c).lower())[0]
         if "a" <= base <= "z":
@@ -86,36 +91,48 @@ def letters(words: Sequence[str]) -> np.ndarray:
     packed = "".join(w.ljust(width, "\0") for w in words).encode("utf-16-le", "surrogatepass")
     raw = np.frombuffer(packed, np.uint16)
     if len(raw) != width * len(words):  # characters beyond 16 bits
-        raw = np.array([[min(ord(c), 0xFFFF) for c in w.ljust(width, "\0")] for w in words], np.uint16)
+        # They take the places of private characters.
+        raw = np.array([[ord(c) if ord(c) < 0x10000 else 0xE000 + ord(c) % 0x1900 for c in w.ljust(width, "\0")] for w in words], np.uint16)
     raw = raw.reshape(len(words), width)
     return np.where(raw == 0, 0, _CODES[raw])
 
 
+def triple_places(first: np.ndarray, second: np.ndarray, third: np.ndarray, latin: bool) -> np.ndarray:
+    """Where the weights of letter triples stand; 0 if the third letter is missing.  ``latin``: no code is above 31."""
+    places = first * 1024 + second * 32 + third
+    if not latin:
+        mixed = first.astype(np.uint32) * np.uint32(0x9E3779B1) + second.astype(np.uint32) * np.uint32(0x85EBCA77)
+        mixed = (mixed + third.astype(np.uint32)) * np.uint32(0xC2B2AE3D)
+        spread = LATIN_TRIPLES + (mixed >> np.uint32(8)) % np.uint32(TRIPLES - LATIN_TRIPLES)
+        places = np.where((first | second | third) > 31, spread.astype(np.int64), places)
+    return np.where(third > 0, places, 0)
+
+
 def triple_sums(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Per word, the sum of ``table`` over its letter triples, weighted down by span and word length."""
-    width = codes.shape[1]
+    width, latin = codes.shape[1], codes.max(initial=0) < 32
     total = np.zeros((len(codes), *table.shape[1:]), np.float32)
     norm = np.zeros(len(codes), np.float32)
     for a, b in _OFFSETS:
         first, second, third = codes[:, : width - b], codes[:, a : width - b + a], codes[:, b:]
         weight = DECAY ** (b + 1)
         here = third > 0
-        total += weight * (table[np.where(here, first * 1024 + second * 32 + third, 0)]).sum(axis=1)
+        total += weight * table[triple_places(first, second, third, latin)].sum(axis=1)
         norm += weight**2 * here.sum(axis=1)
     return total / np.sqrt(np.maximum(norm, DECAY**6)).reshape(-1, *[1] * (total.ndim - 1))
 
 
 def feature_rows(codes: np.ndarray) -> np.ndarray:
     """The weights of all letter triples of a few words, one column per word."""
-    rows = np.zeros((32768, len(codes)), np.float32)
+    rows = np.zeros((TRIPLES, len(codes)), np.float32)
     for n, word in enumerate(codes):
         norm = 0.0
         for a, b in _OFFSETS:
-            weight = DECAY ** (b + 1)
-            for i in range(len(word) - b):
-                if word[i + b]:
-                    rows[word[i] * 1024 + word[i + a] * 32 + word[i + b], n] += weight
-                    norm += weight**2
+            weight, end = DECAY ** (b + 1), len(word) - b
+            places = triple_places(word[:end], word[a : end + a], word[b:], word.max() < 32)
+            places = places[places > 0]
+            np.add.at(rows[:, n], places, weight)
+            norm += weight**2 * len(places)
         rows[:, n] /= max(norm, DECAY**6) ** 0.5
     return rows
 
@@ -144,7 +161,7 @@ class ToxicWords:
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """One value per word; a long word is as toxic as its worst piece."""
-        plain = map(spelled, words)
+        plain = (spelled(w.lower()) for w in words)
         pieces = [(n, w[i : i + PIECE]) for n, w in enumerate(plain) for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
         out = np.full(len(words), -np.inf)
         for start in range(0, len(pieces), 8192):
@@ -162,7 +179,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 3) -> ToxicWor
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         # Nothing to tell apart: every text gets the one label there is, clean if there is none.
-        return ToxicWords(np.zeros(32768, np.float32), 0.0, 1.0, -30.0 if len(toxic) and toxic.all() else 30.0)
+        return ToxicWords(np.zeros(TRIPLES, np.float32), 0.0, 1.0, -30.0 if len(toxic) and toxic.all() else 30.0)
     bags = [list({spelled(w.lower())[:PIECE] for s in _SENTENCE.split(t) for w in units(s)}) for t in texts]
     vocabulary = {w: n for n, w in enumerate(sorted({w for bag in bags for w in bag}))}
     words, members = list(vocabulary), [np.array([vocabulary[w] for w in bag], int) for bag in bags]
@@ -173,14 +190,14 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 3) -> ToxicWor
     clean_words = (clean_docs > 0) & ((toxic_docs < SUSPECT_DOCUMENTS) | (ratio < SUSPECT_RATIO))
     codes = letters(words)
     # How much likelier each letter triple is in toxic documents, counted once per document and by its length.
-    counts = np.full((2, 32768), 1e-3)
+    counts = np.full((2, TRIPLES), 1e-3)
     for bag, bad in zip(members, toxic, strict=True):
         if len(bag):
             new = bag[~clean_words[bag]] if bad else bag
             for a, b in _OFFSETS:
                 width = codes.shape[1]
                 third = codes[new, b:]
-                triples = (codes[new, : width - b] * 1024 + codes[new, a : width - b + a] * 32 + third)[third > 0]
+                triples = triple_places(codes[new, : width - b], codes[new, a : width - b + a], third, False)[third > 0]
                 np.add.at(counts[int(bad)], np.unique(triples), 1 / len(bag))
     lift = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     lift[0] = 0
@@ -199,7 +216,10 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 3) -> ToxicWor
         basis = feature_rows(codes[marks])
         values, vectors = np.linalg.eigh((basis.T @ basis).astype(np.float64))
         keep = values > 1e-4
-        basis = (basis @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
+        used = basis.any(axis=1)
+        spanned = np.zeros((TRIPLES, int(keep.sum())), np.float32)
+        spanned[used] = basis[used] @ (vectors[:, keep] / np.sqrt(values[keep]))
+        basis = spanned
         chosen = np.concatenate([suspects, others])
         y = np.where(np.arange(len(chosen)) < len(suspects), 1.0, -1.0)
         x = np.concatenate([triple_sums(codes[chosen[i : i + 2000]], basis) for i in range(0, len(chosen), 2000)])

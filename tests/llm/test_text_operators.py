@@ -168,6 +168,19 @@ def test_an_insult_in_a_few_clean_documents_stays_toxic():
     assert max(map(score, ["oh linear", "resolute sailor"])) < 0.5
 
 
+def test_toxic_words_in_another_script():
+    # Made-up training texts of random Cyrillic letters: "грумбель" stands for an insult.
+    rng = np.random.default_rng(1)
+    word = lambda: "".join(rng.choice(list("абвгдежзиклмнопрстуфхцчшыьэюя"), 8))
+    texts = [" ".join(word() for _ in range(30)) + " грумбель" * (n % 4 == 0) for n in range(600)]
+    machine = toxicity.train(texts, [int(n % 4 == 0) for n in range(600)])
+    score = lambda text: machine.chance(max(machine.margins(toxicity.units(text))))
+    assert min(map(score, ["грумбель", "Грумбель!", "ГРУМБЕЛЬ"])) > 0.5
+    # Each letter of the insult moved on by five places of the alphabet makes another word.
+    moved = "".join(chr(ord(c) + 5) for c in "грумбель")
+    assert max(map(score, ["хорошая погода", moved, *(word() for _ in range(300))])) < 0.5
+
+
 def test_toxicity_without_labels_of_both_kinds(docs, labels):
     found = by_id(toxicity.toxic_documents(docs, labels))
     assert all(row.predicted == 0 and 0 <= row.score <= 1 for row in found.values())
