@@ -192,10 +192,16 @@ def text_quality(docs: DataFrame, labels: DataFrame, tail: float = 0.001, slack:
     fifth of them, by checksum of their id, is kept from the model: text it
     has seen looks better than it is.  Per language, ``lowest`` and
     ``highest`` are the ``tail`` and ``1 - tail`` quantiles of that fifth's
-    perplexity, widened by ``slack``.  A
-    language without trusted documents has the limits of all languages
-    together; without any trusted text all documents are kept.  A null text
-    counts as empty; an empty text has the average perplexity and is kept.
+    perplexity, widened by ``slack``.  Few documents say little about what
+    else is usual in their language, so limits from n of them are widened
+    further, by the n-th part (in logarithms) of the range that all trusted
+    text spans.  A language of which none were kept from the model is judged
+    by those it has seen, as if by one.
+
+    The model knows nothing of a language without trusted documents: its
+    documents are kept and have no limits.  Documents without a language
+    count as a language of their own.  A null text counts as empty; an empty
+    text has the average perplexity and is kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
@@ -210,20 +216,22 @@ def text_quality(docs: DataFrame, labels: DataFrame, tail: float = 0.001, slack:
     chances = gram_chances(trained, gram_counts(docs).checkpoint()).checkpoint()
     scored = surprise(docs, chances).checkpoint()
 
-    known = scored.join(judges, "doc_id")
-    average = known.agg(F.sum("nats") / F.sum("units")).first()[0]
+    known = scored.join(trusted, "doc_id").join(judges.withColumn("judge", F.lit(True)), "doc_id", "left")
+    average = known.filter("judge").agg(F.sum("nats") / F.sum("units")).first()[0]
     if average is None:
         average = 0.0
     # An empty text still has one unit, its end.
     nats = F.when(F.col("units") > 1, F.col("nats")).otherwise(0.0)
     units = F.when(F.col("units") > 1, F.col("units")).otherwise(0)
     perplexity = F.exp((nats + PRIOR_CHARS * average) / (units + PRIOR_CHARS)).alias("perplexity")
-    ends = [F.percentile_approx("perplexity", q, 10_000) * k for q, k in ((tail, 1 - slack), (1 - tail, 1 + slack))]
-    known = known.select("lang", perplexity)
-    limits = known.groupBy("lang").agg(ends[0].alias("low"), ends[1].alias("high")).filter("lang is not null")
+    known = known.select("lang", "judge", perplexity)
+    judged = F.when(F.col("judge"), F.col("perplexity"))
+    ends = [
+        F.coalesce(*[F.percentile_approx(values, q, 10_000) for values in (judged, F.col("perplexity"))]) * k
+        for q, k in ((tail, 1 - slack), (1 - tail, 1 + slack))
+    ]
     lowest, highest = known.agg(*ends).first()
-    rows = scored.select("doc_id", "lang", perplexity).join(limits, "lang", "left").select(
-        "doc_id", "lang", "perplexity",
-        F.coalesce("low", F.lit(lowest).cast("double")).alias("lowest"), F.coalesce("high", F.lit(highest).cast("double")).alias("highest"),
-    )
+    wider = F.pow(F.lit(highest / lowest if lowest else 1.0), 1 / F.greatest(F.count("judge"), F.lit(1)))
+    limits = known.groupBy(F.col("lang").alias("spoken")).agg((ends[0] / wider).alias("lowest"), (ends[1] * wider).alias("highest"))
+    rows = scored.select("doc_id", "lang", perplexity).join(F.broadcast(limits), F.equal_null("lang", "spoken"), "left").drop("spoken")
     return rows.withColumn("kept", F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True)))

@@ -145,6 +145,20 @@ def test_letter_model_keeps_trusted_text(docs, labels):
     assert all(found[n].kept for n in (0, 1, 6, 7, 8)) and not found[14].kept
 
 
+def test_letter_model_keeps_languages_it_cannot_judge(spark):
+    # Made-up texts of random words.
+    rng = np.random.default_rng(3)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(80))
+    data = [(n, "en", text("aeinrst")) for n in range(200)] + [(n, "el", text("αεινρστ")) for n in range(200, 220)]
+    data += [(n, "fi", text("aeiklnu")) for n in range(220, 240)] + [(240, "en", text("#$%&*<>")), (241, None, text("αεινρστ"))]
+    docs = spark.createDataFrame(data, "doc_id long, lang string, text string")
+    one = next(n for n in range(220, 240) if zlib.crc32(str(n).encode()) % 5 == 0)
+    marks = spark.createDataFrame([(n, 1) for n in [*range(200), one]], "doc_id long, quality int")
+    found = {row.doc_id: row for row in perplexity.text_quality(docs, marks).collect()}
+    assert [n for n, row in found.items() if not row.kept] == [240]
+    assert found[200].lowest is None and found[one].highest > 1.2 * found[one].perplexity
+
+
 def test_toxic_words_are_found_with_letters_inserted():
     # Made-up training texts: "grumbel" and "snorf" stand for insults.
     rng = np.random.default_rng(1)
