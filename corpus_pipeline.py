@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept.  :func:`run`
 writes every stage's result as a table of its own in the cluster's shared
 folder, so a lost executor costs at most the stage at work.
+
+Documents may lack an id or share one, so the first stage gives each row a key
+of its own, and the operators decide on that key instead of ``doc_id``.
 """
 
 from __future__ import annotations
@@ -17,37 +20,61 @@ from plateflow.llm.mixing import mix_sources
 from plateflow.llm.near_copies import near_copies
 from plateflow.llm.perplexity import text_quality
 from plateflow.llm.toxicity import toxic_documents
-from plateflow.session import run_folder
+from plateflow.session import ensure_checkpoint_dir, run_folder
 from plateflow.sources.tables import read_table
 
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key per row, stored so that it stays the same each time the rows are read."""
+    if ROW in docs.columns:
+        return docs
+    ensure_checkpoint_dir(docs.sparkSession)
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Keyed documents as the operators take them, with the row's key for an id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
+def _row_labels(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The labels of each row's document, with the row's key for an id."""
+    labels = read_table(spark, root, "labels")
+    return docs.select(ROW, "doc_id").join(labels, "doc_id").drop("doc_id").withColumnRenamed(ROW, "doc_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keyed ``docs`` without the rows whose keys are the ids in ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose perplexity no trusted text of their language has."""
-    return _without(docs, text_quality(docs, read_table(spark, root, "labels")).filter("not kept"))
+    docs = _keyed(docs)
+    return _without(docs, text_quality(_by_row(docs), _row_labels(spark, docs, root)).filter("not kept"))
 
 
 def harmless_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop toxic documents."""
-    return _without(docs, toxic_documents(docs, read_table(spark, root, "labels")).filter("predicted = 1"))
+    docs = _keyed(docs)
+    return _without(docs, toxic_documents(_by_row(docs), _row_labels(spark, docs, root)).filter("predicted = 1"))
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_copies(docs).filter("not kept"))
+    docs = _keyed(docs)
+    return _without(docs, near_copies(_by_row(docs)).filter("not kept"))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mix the sources to their target weights: documents appear as often as the mix takes them, or not at all."""
+    docs = _keyed(docs)
     times = F.col("taken") / F.greatest("size", F.lit(1))
-    mix = mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), F.round(times).cast("int").alias("times")).filter("times > 0")
-    mix = mix.groupBy("mixed_id").agg(F.max("times").alias("times"))
-    joined = docs.join(mix, F.equal_null(docs.doc_id, mix.mixed_id))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy")).drop("_copy")
+    mix = mix_sources(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.round(times).cast("int").alias("times")).filter("times > 0")
+    return docs.join(mix, ROW).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy")).drop("_copy")
 
 
 def encoded_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
