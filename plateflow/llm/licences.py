@@ -1,17 +1,21 @@
 """Finding licence notices by the Dice coefficient of word bigrams.
 
-Licences are named in a line of their own, in a paragraph, or by a whole
-text, so each of these is compared with the templates.  Two sets of bigrams
+Licences are named in a line of their own, in a paragraph, by a whole text, or
+in the middle of a longer line, so lines, paragraphs, the text and runs of
+about a template's length are compared with the templates.  Two sets of bigrams
 with sizes a and b share at most min(a, b), so a coefficient of t needs
 ``min(a, b) >= t / (2 - t) * max(a, b)``: templates outside those bounds, for
-most spans all of them, are never compared.
+most spans all of them, are never compared.  Nor is a text searched for a template
+of which it holds too few bigrams altogether.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -45,10 +49,19 @@ NOTICES = {
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words in lower case, without punctuation."""
+# Lengths of the runs compared with a template, as parts of the range that can reach the limit.
+RUN_LENGTHS = 9
+
+
+def word_pairs(text: str) -> list[tuple[str, str]]:
+    """Pairs of neighbouring words in lower case, without punctuation, in order."""
     words = _WORD.findall(text.lower())
-    return frozenset(zip(words, words[1:], strict=False))
+    return list(zip(words, words[1:], strict=False))
+
+
+def bigrams(text: str) -> frozenset[tuple[str, str]]:
+    """The different word pairs of a text."""
+    return frozenset(word_pairs(text))
 
 
 class Templates:
@@ -58,6 +71,42 @@ class Templates:
         self.items = sorted(((len(b), name, b) for name, text in notices.items() if (b := bigrams(text))), key=lambda x: x[:2])
         self.sizes = [size for size, _, _ in self.items]
         self.least, self.ratio = least, least / (2 - least)
+        self.known = frozenset().union(*(b for _, _, b in self.items))
+
+    def possible(self, pairs: list[tuple[str, str]]) -> list[tuple[int, str, frozenset]]:
+        """Templates of which a text with these word pairs holds enough for some part of it to match."""
+        common = self.known.intersection(pairs)
+        return [x for x in self.items if len(common) >= x[0] * self.ratio and len(common & x[2]) >= x[0] * self.ratio] if common else []
+
+    def runs(self, pairs: list[tuple[str, str]], possible: list[tuple[int, str, frozenset]]) -> Iterator[tuple[float, str]]:
+        """The best matches among runs of word pairs; of overlapping ones the most similar, then the longest."""
+        found = []
+        for size, name, template in possible:
+            low, high = size * self.ratio, size / self.ratio
+            for length in sorted({max(1, round(low + (high - low) * k / (RUN_LENGTHS - 1))) for k in range(RUN_LENGTHS)}):
+                inside, shared, last = Counter(), 0, None
+                for end, pair in enumerate(pairs, 1):
+                    inside[pair] += 1
+                    shared += inside[pair] == 1 and pair in template
+                    if end > length:
+                        gone = pairs[end - length - 1]
+                        inside[gone] -= 1
+                        if not inside[gone]:
+                            del inside[gone]
+                            shared -= gone in template
+                    if end >= length and (dice := 2 * shared / (len(inside) + size)) >= self.least:
+                        run = (-dice, -length, name, end)
+                        if last and end - length < last[3]:
+                            last = min(last, run)
+                            found[-1] = last
+                        else:
+                            last = run
+                            found.append(run)
+        taken: list[tuple[int, int]] = []
+        for dice, length, name, end in sorted(found):
+            if all(end + length >= b or end <= a for a, b in taken):
+                taken.append((end + length, end))
+                yield -dice, name
 
     def best(self, span: str) -> tuple[float, str] | None:
         """The most similar template of a span, if similar enough; of equals the first by name."""
@@ -83,9 +132,9 @@ def spans(text: str) -> Iterator[str]:
 def licence_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``licence``, ``dice`` and ``licences``.
 
-    ``licence`` is the template most similar to any span of the text, with
+    ``licence`` is the template most similar to any part of the text, with
     its coefficient (of equals the first by name), and ``licences`` lists all
-    templates that are the best match of some span.  Null, empty and
+    templates that are the best match of some part.  Null, empty and
     unlicensed texts have null, null and an empty list.
     """
 
@@ -95,9 +144,11 @@ def licence_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least
             rows = []
             for text in batch["text"]:
                 found: dict[str, float] = {}
-                for span in spans(text or ""):
-                    if match := templates.best(span):
-                        found[match[1]] = max(match[0], found.get(match[1], 0.0))
+                pairs = word_pairs(text or "")
+                if possible := templates.possible(pairs):
+                    for match in chain(map(templates.best, spans(text)), templates.runs(pairs, possible)):
+                        if match:
+                            found[match[1]] = max(match[0], found.get(match[1], 0.0))
                 top = min(found, key=lambda name: (-found[name], name), default=None)
                 rows.append((top, found.get(top), sorted(found)))
             result = pd.DataFrame(rows, columns=["licence", "dice", "licences"])

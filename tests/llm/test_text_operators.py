@@ -115,6 +115,13 @@ def test_licences(docs):
     assert all(row.licence is None and row.licences == [] for n, row in found.items() if n != 16)
 
 
+def test_licences_inside_longer_lines(spark):
+    # Made-up footers.
+    texts = ["(c) 2020 Foo. Released under the MIT License. All rights reserved.", BASE + " this work is licensed under the gnu general public license version 2 " + BASE]
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.licences for row in found] == [["MIT"], ["GPL-2.0"]]
+
+
 def test_length_histogram_answers_limits(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks, "rb") as file:
