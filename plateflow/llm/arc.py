@@ -31,6 +31,8 @@ HEADER_FIELDS = {
 # Payloads shorter than this are always stored.
 REVISIT_BYTES = 100
 RECORDS_PER_FILE = 2000
+# Field of revisit records with the length of the payload they leave out; HTTP headers may lack it or state another.
+PAYLOAD_BYTES = "X-Payload-Bytes"
 _DATE = re.compile(rb"\d{14}\Z")
 
 
@@ -132,6 +134,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
             revisit,
             F.concat(
                 line("WARC-Refers-To", F.concat(F.lit("<"), "first_id", F.lit(">"))),
+                line(PAYLOAD_BYTES, F.col("payload_bytes").cast("string")),
                 line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
             ),
         ).otherwise(""),
@@ -171,7 +174,7 @@ def read_warc(spark: SparkSession, folder: str, rank_header: str) -> DataFrame:
                     digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
                     if kind == "revisit":
                         digest = (header_value(head, "WARC-Payload-Digest") or "").removeprefix("sha256:")
-                        size = int(header_value(http, "Content-Length") or 0)
+                        size = int(header_value(head, PAYLOAD_BYTES) or header_value(http, "Content-Length") or 0)
                     ids = [(header_value(head, name) or "").strip("<>") or None for name in ("WARC-Record-ID", "WARC-Refers-To")]
                     rank = header_value(http, rank_header)
                     rows.append((*ids, int(rank) if rank and re.fullmatch(r"-?\d+", rank) else None, kind, digest, size))

@@ -70,3 +70,13 @@ def test_archives_keep_every_payload(spark, tmp_path):
         row = found[n]
         assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert (row.record_type, row.refers_to) == (("revisit", 3) if n in (5, 6) else ("response", None))
+
+
+def test_revisits_know_their_payload_without_a_content_length(spark, tmp_path):
+    # Made-up captures of one chunked response.
+    payload = b"chunked " * 40
+    block = lambda n: b"HTTP/1.1 200 OK\r\nX-Capture-Number: %d\r\nTransfer-Encoding: chunked\r\n\r\n" % n + payload
+    parts = [b"http://example.org/%d 192.0.2.1 20260302101500 text/html %d\n" % (n, len(block(n))) + block(n) + b"\n" for n in (1, 2)]
+    files = spark.createDataFrame([(bytearray(archive(1, *parts)),)], "content binary")
+    found = {(r.record_type, r.payload_bytes) for r in arc.convert_arc(files, str(tmp_path / "warc")).collect()}
+    assert found == {("response", len(payload)), ("revisit", len(payload))}
