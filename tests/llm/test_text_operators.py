@@ -122,6 +122,16 @@ def test_licences_inside_longer_lines(spark):
     assert [row.licences for row in found] == [["MIT"], ["GPL-2.0"]]
 
 
+def test_common_licence_headers_and_texts(spark):
+    header = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n"
+    texts = [f"{BASE}\n\n{header.format(kind)}\n{BASE}" for kind in ("General", "Lesser General", "Affero General")]
+    texts.append(licences.NOTICES["MPL-2.0 (full text)"])
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    # The full text holds the notice as well, which is first by name.
+    assert [row.licence for row in found] == ["GPL-3.0 (header)", "LGPL-3.0 (header)", "AGPL-3.0 (header)", "MPL-2.0"]
+    assert "MPL-2.0 (full text)" in found[3].licences
+
+
 def test_length_histogram_answers_limits(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks, "rb") as file:
