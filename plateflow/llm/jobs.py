@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm import chunk_bpe, host_rules, licences, mixing, near_copies, perplexity, token_lengths, toxicity, vector_forest
+from plateflow.llm import chunk_bpe, fill_middle, host_rules, licences, manifest, mixing, near_copies, perplexity, token_lengths, toxicity, vector_forest
 from plateflow.sources.tables import read_table
 
 
@@ -53,3 +53,23 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from labels."""
     return toxicity.toxic_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def filled_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle texts of all documents: their cuts, and digests of each text and of what it turns back into."""
+    return fill_middle.fill_digests(fill_middle.fill_in_middle(read_table(spark, root, "documents")))
+
+
+def proven_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of all documents, with the proof of each one put to the test.
+
+    Half of the documents, by checksum of their id, lose their line breaks
+    before they are checked; those that had any must fail.
+    """
+    docs = read_table(spark, root, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changes = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    leaf = manifest.row_digest(*others, F.col("text"))
+    changed = F.when(changes, manifest.row_digest(*others, F.translate("text", "\n", "")))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), changed.alias("changed"))
+    return manifest.prove_rows(rows.withColumn("changed", F.coalesce("changed", "leaf")))
