@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm import chunk_bpe, fill_middle, host_rules, licences, manifest, mixing, near_copies, perplexity, token_lengths, toxicity, vector_forest
+from plateflow.llm import chunk_bpe, fill_middle, host_rules, licences, manifest, mixing, near_copies, perplexity, repeats, token_lengths, toxicity, vector_forest
 from plateflow.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def proven_documents(spark: SparkSession, root: str) -> DataFrame:
     changed = F.when(changes, manifest.row_digest(*others, F.translate("text", "\n", "")))
     rows = docs.select("doc_id", "source", leaf.alias("leaf"), changed.alias("changed"))
     return manifest.prove_rows(rows.withColumn("changed", F.coalesce("changed", "leaf")))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document an earlier one holds already, and a digest of the rest."""
+    kept = repeats.without_repeats(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
