@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow import schemas as S
-from plateflow.functions.codec import decode_column, encode_payload
+from plateflow.functions.codec import decode_columns, encode_payload
 from plateflow.functions.columns import (
     duration_us,
     header_int,
@@ -39,8 +39,7 @@ def decode_log(log: DataFrame, topics: list[str] | None = None) -> DataFrame:
     topics = topics or S.ORDER_TOPICS
     kind = F.coalesce(*[F.when(F.col("topic") == t, F.lit(k)) for t, k in S.TOPIC_KIND.items()])
     out = log.filter(F.col("topic").isin(*topics)).withColumn("kind", kind)
-    for k in ("placed", "status", "cancelled"):
-        out = decode_column(out, "value", k, k, F.col("kind") == k)
+    out = decode_columns(out, "value", {k: F.col("kind") == k for k in ("placed", "status", "cancelled")})
     reason = F.coalesce(F.col("placed.reject_reason"), F.col("status.reject_reason"), F.col("cancelled.reject_reason"))
     return out.withColumn("reject_reason", reason)
 
@@ -447,7 +446,7 @@ def atomic_multi_write_records(placed: DataFrame, status: DataFrame) -> DataFram
 
 def auto_accept_replies(log: DataFrame) -> DataFrame:
     """A PLACED to ACCEPTED reply for every request that decodes as a placed order."""
-    requests = decode_column(log.filter(F.col("topic") == S.REQUEST_TOPIC), "value", "placed", "placed")
+    requests = decode_columns(log.filter(F.col("topic") == S.REQUEST_TOPIC), "value", {"placed": F.lit(True)})
     return requests.filter(F.col("placed.reject_reason").isNull()).select(
         F.col("offset").alias("request_offset"),
         header_text("headers", S.REPLY_TOPIC_HEADER).alias("reply_topic"),

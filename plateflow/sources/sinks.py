@@ -2,8 +2,8 @@
 
 Streaming writes go through Spark's file sink (whose ``_spark_metadata`` log
 makes each micro-batch visible atomically) or through ``foreachBatch``
-writers that put batch ``n`` in a folder named after it and skip a batch
-whose folder an earlier attempt already committed.  Batch outputs are
+writers: every attempt at a batch writes a folder of its own, and a manifest
+names the one that counts.  Batch outputs are
 published as new versions next to the old ones, made current by a marker
 written after the data; nothing the caller points at is ever overwritten
 or removed (old versions are left to the table's retention process).
@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.session import ensure_checkpoint_dir
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -35,24 +37,33 @@ def _read_if_there(spark: SparkSession, path: str) -> list[Row] | None:
         raise
 
 
+def _append_lines(spark: SparkSession, lines: Sequence[str], path: str) -> None:
+    """Write a small text file; it appears whole or not at all."""
+    spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.mode("errorifexists").text(path)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
-    return _read_if_there(spark, f"{folder}/_SUCCESS") is not None
+    """Whether some attempt at writing ``folder`` with :func:`write_once` counts."""
+    return bool(_read_if_there(spark, f"{folder}/_manifest"))
 
 
 def write_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` to ``folder`` unless an earlier attempt already committed it.
 
-    A streaming batch that is replayed after a crash finds its own
-    committed output and writes nothing, so each batch lands exactly once;
+    Each attempt writes to ``<folder>/attempt=<id>``; a manifest written
+    after the data names the attempt that counts.  A batch that is replayed
+    after a crash finds its own manifest and writes nothing.  Files of an
+    attempt that broke off are in no manifest, so readers never see them, and
     nothing is ever deleted.  Returns whether it wrote.
     """
     if is_committed(df.sparkSession, folder):
         return False
-    w = df.write.mode("append")
+    attempt = f"attempt={uuid.uuid4().hex}"
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(folder)
+    w.parquet(f"{folder}/{attempt}")
+    _append_lines(df.sparkSession, [f"{folder.rstrip('/').rsplit('/', 1)[-1]}/{attempt}"], f"{folder}/_manifest")
     return True
 
 
@@ -84,9 +95,16 @@ def split_writer(routes: dict[str, tuple[Column, str]]) -> BatchWriter:
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Read every batch folder written by :func:`batch_folder_writer` (adds ``batch_id``)."""
-    return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+def read_batches(spark: SparkSession, path: str, name: str = "batch_id") -> DataFrame:
+    """All committed folders ``<path>/<name>=...`` written by :func:`write_once`, with ``name`` as a column."""
+    counted: dict[str, str] = {}
+    for (line,) in _read_if_there(spark, f"{path}/{name}=*/_manifest") or []:
+        folder = line.split("/")[0]
+        # Two writers at once may both have signed; every reader takes the same one.
+        counted[folder] = min(line, counted.get(folder, line))
+    if not counted:
+        raise FileNotFoundError(f"no committed {name} under {path}")
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{line}" for line in sorted(counted.values())]).drop("attempt")
 
 
 def latest_per_key(changelog: DataFrame, keys: Sequence[str], order: Sequence[str], tombstone: Column | None = None) -> DataFrame:
@@ -126,26 +144,55 @@ def publish_version(df: DataFrame, table_path: str, partition_by: Sequence[str]
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{table_path}/v={version}")
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(
-        f"{table_path}/_versions/{version}"
-    )
+    _append_lines(df.sparkSession, [version], f"{table_path}/_versions/{version}")
     return version
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Read the current version of a table written by :func:`publish_version`, or None."""
+    """The current rows of a table written by :func:`publish_version` or :func:`upsert`, or None."""
+    buckets = _bucket_versions(spark, table_path)
+    if buckets:
+        return _read_buckets(spark, table_path, buckets).drop("bucket")
     versions = _versions(spark, table_path)
     return spark.read.parquet(f"{table_path}/v={versions[-1]}") if versions else None
 
 
-def upsert(spark: SparkSession, table_path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
-    """Merge ``changes`` into a versioned table: per key the newest row by ``order`` wins, of equals the one written last."""
-    current = read_current(spark, table_path)
-    merged = changes.withColumn("_write", F.lit(1))
-    if current is not None:
-        merged = current.withColumn("_write", F.lit(0)).unionByName(merged)
-    return publish_version(latest_per_key(merged, keys, [*order, "_write"]).drop("_write"), table_path)
+def _bucket_versions(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """The newest version that wrote each bucket of a table."""
+    lines = [row[0].split() for row in _read_if_there(spark, f"{table_path}/_buckets/*") or []]
+    return {int(bucket): version for version, bucket in sorted(lines)}
+
+
+def _read_buckets(spark: SparkSession, table_path: str, versions: dict[int, str]) -> DataFrame:
+    paths = [f"{table_path}/table_version={version}/bucket={bucket}" for bucket, version in versions.items()]
+    return spark.read.option("basePath", table_path).parquet(*paths).drop("table_version")
+
+
+def upsert(spark: SparkSession, table_path: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int = 64) -> list[int]:
+    """Merge ``changes`` into a table with one row per key: the newest by ``order`` wins, of equals the one written last.
+
+    The table is split into ``buckets`` by a hash of the keys.  Only buckets
+    that hold a changed key are read and written again, so the work follows
+    the size of the change; choose ``buckets`` so that one fits a task, and
+    keep it for the life of the table.  A manifest written last switches all
+    of them over at once.  Returns the buckets written.
+    """
+    ensure_checkpoint_dir(spark)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    changes = changes.withColumn("bucket", bucket).withColumn("_write", F.lit(1)).checkpoint()
+    touched = sorted(row.bucket for row in changes.select("bucket").distinct().collect())
+    if not touched:
+        return []
+    known = _bucket_versions(spark, table_path)
+    old = {b: known[b] for b in touched if b in known}
+    merged = changes
+    if old:
+        merged = _read_buckets(spark, table_path, old).withColumn("_write", F.lit(0)).unionByName(changes)
+    version = f"{max((int(v.split('-')[0]) for v in known.values()), default=0) + 1:015d}-{uuid.uuid4().hex}"
+    merged = latest_per_key(merged, [*keys, "bucket"], [*order, "_write"]).drop("_write")
+    merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{table_path}/table_version={version}")
+    _append_lines(spark, [f"{version} {b}" for b in touched], f"{table_path}/_buckets/{version}")
+    return touched
 
 
 def replace_days(df: DataFrame, table_path: str, day_col: str = "day") -> str:

@@ -25,7 +25,7 @@ def decode(topic: str, value: bytes | None) -> dict | None:
     except UnicodeDecodeError:
         return None
     try:
-        obj, _ = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal).raw_decode(text.lstrip())
+        obj = json.loads(text, parse_float=Decimal, parse_int=Decimal)
     except ValueError:
         return None
     if not isinstance(obj, dict):
@@ -52,6 +52,8 @@ def decode(topic: str, value: bytes | None) -> dict | None:
             if v not in STATUSES:
                 return None
         elif name == "items":
-            if not isinstance(v, list):
+            if not isinstance(v, list) or any(isinstance(item, (dict, list)) for item in v):
                 return None
+        elif isinstance(v, (dict, list)):
+            return None
     return obj

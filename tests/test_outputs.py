@@ -123,7 +123,34 @@ def test_write_once_skips_a_committed_batch(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "n int")
     assert sinks.write_once(df, folder)
     assert not sinks.write_once(df, folder)
-    assert spark.read.parquet(folder).count() == 1
+    assert [tuple(row) for row in sinks.read_batches(spark, str(tmp_path)).collect()] == [(1, 0)]
+
+
+def test_a_torn_attempt_leaves_no_rows_behind(spark, tmp_path):
+    folder = str(tmp_path / "batch_id=7")
+    df = spark.createDataFrame([(1,), (2,), (3,)], "n int")
+    # What an attempt leaves that wrote all its files and broke off before its manifest.
+    df.write.parquet(f"{folder}/attempt=0")
+    with pytest.raises(FileNotFoundError):
+        sinks.read_batches(spark, str(tmp_path))
+    sinks.write_once(df, folder)
+    sinks.write_once(df, folder)
+    assert sorted(row.n for row in sinks.read_batches(spark, str(tmp_path)).collect()) == [1, 2, 3]
+
+
+def test_upserts_write_only_buckets_that_changed(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(500).select(F.col("id").alias("k"), F.lit(1).alias("at"), F.lit("old").alias("v"))
+    assert len(sinks.upsert(spark, table, rows, ["k"], ["at"], buckets=16)) == 16
+    untouched = {f for f in os.listdir(tmp_path / "table") if f.startswith("table_version=")}
+    changes = spark.createDataFrame([(3, 2, "new"), (4, 0, "too old"), (900, 2, "new")], "k long, at int, v string")
+    touched = sinks.upsert(spark, table, changes, ["k"], ["at"], buckets=16)
+    assert 1 <= len(touched) <= 3
+    (version,) = {f for f in os.listdir(tmp_path / "table") if f.startswith("table_version=")} - untouched
+    assert sorted(f for f in os.listdir(tmp_path / "table" / version) if f.startswith("bucket=")) == sorted(f"bucket={b}" for b in touched)
+    found = {row.k: row.v for row in sinks.read_current(spark, table).collect()}
+    assert found == {**dict.fromkeys(range(500), "old"), 3: "new", 900: "new"}
+    assert sinks.upsert(spark, table, changes.limit(0), ["k"], ["at"], buckets=16) == []
 
 
 def test_late_split_adds_up(spark, root, tmp_path):
