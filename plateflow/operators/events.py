@@ -6,6 +6,8 @@ and streaming DataFrames and never shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,40 +77,22 @@ def outcome_merge(status: DataFrame, cancelled: DataFrame) -> DataFrame:
     return finished.unionByName(cancels)
 
 
-def placed_dedup(placed: DataFrame) -> DataFrame:
+PLACED_FIELDS = ["customer_id", "restaurant_id", "items", "total_amount", "placed_at"]
+
+
+def placed_dedup(placed: DataFrame, fields: Sequence[str] = PLACED_FIELDS) -> DataFrame:
     """One row per order id: the earliest record (by event time, partition, offset).
 
-    ``copies`` counts every input row of the order.  A single partial
-    aggregation: each task keeps its own earliest row per order before the
-    shuffle, so a resent order, however often, never gathers in one place.
+    ``fields`` are the payload columns to keep; name only those needed, since
+    the rest is then never read.  ``copies`` counts every input row of the
+    order.  A single partial aggregation: each task keeps its own earliest row
+    per order before the shuffle, so a resent order, however often, never
+    gathers in one place.
     """
-    first = F.min(
-        F.struct(
-            "event_time",
-            "partition",
-            "offset",
-            "customer_id",
-            "restaurant_id",
-            "items",
-            "total_amount",
-            "placed_at",
-        )
-    ).alias("first")
-    return (
-        placed.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(first, F.count(F.lit(1)).alias("copies"))
-        .select(
-            "order_id",
-            "first.customer_id",
-            "first.restaurant_id",
-            "first.items",
-            "first.total_amount",
-            "first.placed_at",
-            "first.event_time",
-            "copies",
-        )
-    )
+    # Ties between records beyond time, partition and offset are copies of one record.
+    first = F.min(F.struct("event_time", "partition", "offset", *fields)).alias("first")
+    found = placed.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(first, F.count(F.lit(1)).alias("copies"))
+    return found.select("order_id", *[f"first.{name}" for name in fields], "first.event_time", "copies")
 
 
 def status_dedup(status: DataFrame) -> DataFrame:

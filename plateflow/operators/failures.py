@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateflow import schemas as S
+from plateflow.functions.columns import header_int, header_long, header_text
 from plateflow.operators.log import decode_log
 
 Handler = Callable[[pd.DataFrame, int], pd.Series]
@@ -137,24 +138,52 @@ def _be_bytes(c, width: int):
 
 
 def dead_letters(handled: DataFrame, log: DataFrame, dlq_topic: str = S.DLQ_TOPIC) -> DataFrame:
-    """Log records for the dead outcomes: original bytes, partition 0, origin headers.
+    """Log records for the dead outcomes: original bytes and headers, partition 0, origin headers added.
 
     ``handled`` has ``topic, partition, offset, outcome, error``; the
-    original key and value come from ``log``.
+    original record comes from ``log``.
     """
     dead = handled.filter(F.col("outcome") == "dead").select("topic", "partition", "offset", "error")
-    joined = dead.join(log.select("topic", "partition", "offset", "key", "value", "timestamp"), ["topic", "partition", "offset"])
-    headers = F.array(
+    joined = dead.join(log.select("topic", "partition", "offset", "key", "value", "timestamp", "headers"), ["topic", "partition", "offset"])
+    return as_dead_letters(joined, dlq_topic)
+
+
+def as_dead_letters(failed: DataFrame, dlq_topic: str = S.DLQ_TOPIC) -> DataFrame:
+    """Failed records with their ``error`` as records of the dead-letter topic."""
+    origin = F.array(
         F.struct(F.lit(S.DLT_TOPIC_HEADER).alias("key"), F.col("topic").cast("binary").alias("value")),
         F.struct(F.lit(S.DLT_PARTITION_HEADER).alias("key"), _be_bytes(F.col("partition"), 4).alias("value")),
         F.struct(F.lit(S.DLT_OFFSET_HEADER).alias("key"), _be_bytes(F.col("offset"), 8).alias("value")),
         F.struct(F.lit(S.DLT_ERROR_HEADER).alias("key"), F.col("error").cast("binary").alias("value")),
     )
-    return joined.select(
-        F.lit(dlq_topic).alias("topic"),
-        F.lit(0).alias("partition"),
-        "key",
-        "value",
-        "timestamp",
-        headers.alias("headers"),
+    own = F.coalesce("headers", F.array().cast(S.HEADERS))
+    return failed.select(
+        F.lit(dlq_topic).alias("topic"), F.lit(0).alias("partition"), "key", "value", "timestamp", F.concat(own, origin).alias("headers")
+    )
+
+
+def dead_letter_redrive(log: DataFrame, dlq_topic: str = S.DLQ_TOPIC) -> DataFrame:
+    """What to do with each dead letter: send it back to its topic, skip it as a duplicate, or park it.
+
+    A letter without an original topic is parked.  Of letters that name the
+    same origin in full, the newest is redriven and the others are
+    duplicates; a letter that names its topic only is always redriven.  The
+    record goes back as it was, without the headers that dead-lettering added.
+    ``origin_partition`` and ``origin_offset`` are null where not readable.
+    """
+    headers = F.col("headers")
+    letters = log.filter(F.col("topic") == dlq_topic).select(
+        "partition", "offset", "timestamp", "key", "value", "headers",
+        header_text(headers, S.DLT_TOPIC_HEADER).alias("origin_topic"),
+        header_int(headers, S.DLT_PARTITION_HEADER).alias("origin_partition"),
+        header_long(headers, S.DLT_OFFSET_HEADER).alias("origin_offset"),
+    )
+    origin = ["origin_topic", "origin_partition", "origin_offset"]
+    newest = letters.dropna(subset=origin).groupBy(*origin).agg(F.max(F.struct("timestamp", "partition", "offset")).alias("newest"))
+    older = F.struct("timestamp", "partition", "offset") < F.col("newest")
+    action = F.when(F.col("origin_topic").isNull(), "park").when(older, "duplicate").otherwise("redrive")
+    kept = F.filter(headers, lambda h: ~F.coalesce(h["key"].startswith("kafka_dlt-"), F.lit(False)))
+    return letters.join(newest, origin, "left").withColumn("action", action).select(
+        "partition", "offset", "action", F.when(F.col("action") == "redrive", F.col("origin_topic")).alias("target_topic"),
+        "key", "value", F.coalesce(kept, F.array().cast(S.HEADERS)).alias("headers"), "origin_partition", "origin_offset",
     )

@@ -20,7 +20,7 @@ from plateflow.session import ensure_checkpoint_dir
 
 def restaurant_courier_edges(placed: DataFrame, status: DataFrame) -> DataFrame:
     """Distinct (restaurant, courier) pairs where the courier picked up one of the restaurant's orders."""
-    orders = placed_dedup(placed).filter(F.col("restaurant_id").isNotNull()).select("order_id", "restaurant_id")
+    orders = placed_dedup(placed, ["restaurant_id"]).filter(F.col("restaurant_id").isNotNull()).select("order_id", "restaurant_id")
     pickups = (
         status.filter((F.col("new_status") == "PICKED_UP") & F.col("courier_id").isNotNull() & F.col("order_id").isNotNull())
         .select("order_id", "courier_id")

@@ -8,6 +8,8 @@ stream itself is never sorted per partition in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -374,11 +376,12 @@ def _type_header(kind: str, with_header: bool) -> Column:
     return F.array(F.struct(F.lit(S.TYPE_HEADER).alias("key"), F.lit(name).cast("binary").alias("value")))
 
 
-def event_publish(placed: DataFrame, status: DataFrame, cancelled: DataFrame, type_header: bool = True) -> DataFrame:
-    """Typed events as log records: JSON values on their topics under their keys."""
+def event_publish(placed: DataFrame, status: DataFrame, cancelled: DataFrame, type_header: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed events as log records: JSON values on their topics under their keys, and the columns ``carry`` as they are."""
 
     def records(df: DataFrame, kind: str, topic: str, key_col: str) -> DataFrame:
         return df.select(
+            *carry,
             F.lit(topic).alias("topic"),
             F.col(key_col).cast("binary").alias("key"),
             encode_payload(kind).cast("binary").alias("value"),
@@ -392,6 +395,22 @@ def event_publish(placed: DataFrame, status: DataFrame, cancelled: DataFrame, ty
     )
 
 
+def order_log(placed: DataFrame, status: DataFrame, cancelled: DataFrame, partitions: dict[str, int] = S.TOPIC_PARTITIONS) -> DataFrame:
+    """All order events as one record log: partitioned by key hash, numbered without gaps in time order.
+
+    Records of one key lie in one partition of their topic.  Offsets count up
+    from 0 per topic and partition by timestamp, ties by the input record's
+    partition and offset.  They are counted hour by hour, with the totals of
+    earlier hours added, so no partition is sorted in one task.
+    """
+    records = event_publish(placed, status, cancelled, carry=["event_time", "partition", "offset"])
+    records = records.withColumnsRenamed({"event_time": "timestamp", "partition": "_partition", "offset": "_offset"})
+    size = F.coalesce(*[F.when(F.col("topic") == topic, F.lit(n)) for topic, n in partitions.items()])
+    records = records.withColumns({"partition": key_hash_partition("key", size), "_t": F.unix_micros("timestamp")})
+    numbered = running_total(records, ["topic", "partition"], ["_t", "_partition", "_offset"], F.lit(1), "_n", chunk=duration_us("1 hour"))
+    return numbered.withColumn("offset", (F.col("_n") - 1).cast("long")).select(*S.LOG.names)
+
+
 # Ordered topic rules of the routing producer: (whole-name pattern, encoding).
 ROUTING_RULES = [
     (r"food\.orders\.(placed|status-updated|cancelled)", "json"),

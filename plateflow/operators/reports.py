@@ -30,7 +30,7 @@ def _count_true(c: str) -> Column:
 
 def restaurant_daily_kpis(placed: DataFrame, status: DataFrame, cancelled: DataFrame) -> DataFrame:
     """Orders, revenue, and cancelled / delivered / failed orders per restaurant and day."""
-    orders = placed_dedup(placed).filter(F.col("restaurant_id").isNotNull())
+    orders = placed_dedup(placed, ["restaurant_id", "total_amount"]).filter(F.col("restaurant_id").isNotNull())
     flags = order_flags(status, cancelled)
     joined = orders.join(flags, "order_id", "left").withColumn("day", utc_date("event_time"))
     return joined.groupBy("restaurant_id", "day").agg(
@@ -77,7 +77,7 @@ def courier_daily_performance(status: DataFrame) -> DataFrame:
 
 def daily_restaurant_revenue(placed: DataFrame) -> DataFrame:
     """Revenue per restaurant and UTC day over deduplicated orders with an amount."""
-    orders = placed_dedup(placed).filter(F.col("restaurant_id").isNotNull() & F.col("total_amount").isNotNull())
+    orders = placed_dedup(placed, ["restaurant_id", "total_amount"]).filter(F.col("restaurant_id").isNotNull() & F.col("total_amount").isNotNull())
     return orders.groupBy("restaurant_id", utc_date("event_time").alias("day")).agg(
         F.sum("total_amount").cast("decimal(28,2)").alias("revenue")
     )
@@ -92,7 +92,7 @@ def top_restaurants_daily(placed: DataFrame, k: int = 10) -> DataFrame:
 
 def hourly_demand_profile(placed: DataFrame) -> DataFrame:
     """Orders, revenue and mean amount by ISO weekday and UTC hour."""
-    orders = placed_dedup(placed)
+    orders = placed_dedup(placed, ["total_amount"])
     day = utc_date("event_time")
     weekday = ((F.dayofweek(day) + 5) % 7 + 1).cast("int")
     hour = F.pmod(F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000)), F.lit(24)).cast("int")
@@ -105,7 +105,7 @@ def hourly_demand_profile(placed: DataFrame) -> DataFrame:
 
 def menu_item_popularity(placed: DataFrame) -> DataFrame:
     """Occurrences of each item per restaurant, and the orders that contain it."""
-    orders = placed_dedup(placed).filter(F.col("restaurant_id").isNotNull() & F.col("items").isNotNull())
+    orders = placed_dedup(placed, ["restaurant_id", "items"]).filter(F.col("restaurant_id").isNotNull() & F.col("items").isNotNull())
     items = orders.select("restaurant_id", "order_id", F.explode("items").alias("item")).filter(F.col("item").isNotNull())
     per_order = items.groupBy("restaurant_id", "item", "order_id").agg(F.count(F.lit(1)).alias("n"))
     return per_order.groupBy("restaurant_id", "item").agg(
@@ -122,7 +122,7 @@ def item_pair_affinity(placed: DataFrame, min_orders: int = 20) -> DataFrame:
     each basket with array functions.  A basket holds at most a few dozen
     items, and rare items never enter the pair step.
     """
-    baskets = placed_dedup(placed).select(
+    baskets = placed_dedup(placed, ["items"]).select(
         "order_id", F.array_distinct(F.filter("items", lambda x: x.isNotNull())).alias("basket")
     ).filter(F.size("basket") > 0)
     occurrences = baskets.select("order_id", F.explode("basket").alias("item"))
@@ -166,7 +166,7 @@ def item_pair_affinity(placed: DataFrame, min_orders: int = 20) -> DataFrame:
 
 def customer_lifetime_summary(placed: DataFrame, cancelled: DataFrame) -> DataFrame:
     """Orders, spend, first and last order time and cancelled orders per customer."""
-    orders = placed_dedup(placed).filter(F.col("customer_id").isNotNull())
+    orders = placed_dedup(placed, ["customer_id", "total_amount"]).filter(F.col("customer_id").isNotNull())
     cancelled_ids = cancelled.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.lit(True).alias("_c"))
     joined = orders.join(cancelled_ids, "order_id", "left")
     return joined.groupBy("customer_id").agg(
@@ -185,7 +185,7 @@ def customer_reorder_gap(placed: DataFrame, chunk: int = 3_600_000_000) -> DataF
     customer, computed per time chunk with a per-chunk carry, so a customer
     with a huge history is still scanned by many tasks.
     """
-    orders = placed_dedup(placed).filter(F.col("customer_id").isNotNull()).select(
+    orders = placed_dedup(placed, ["customer_id"]).filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", F.unix_micros("event_time").alias("_t")
     )
     with_prev = running_total(orders, ["customer_id"], ["_t", "order_id"], F.col("_t"), "_prev", "max", False, chunk)
@@ -344,7 +344,7 @@ def diner_email_duplicates(diners: DataFrame) -> DataFrame:
 
 def delivery_times(placed: DataFrame, status: DataFrame) -> DataFrame:
     """Per deduplicated order with a restaurant: seconds from placement to first delivery."""
-    orders = placed_dedup(placed).filter(F.col("restaurant_id").isNotNull())
+    orders = placed_dedup(placed, ["restaurant_id"]).filter(F.col("restaurant_id").isNotNull())
     delivered = (
         status.filter((F.col("new_status") == "DELIVERED") & F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -385,7 +385,7 @@ def restaurant_prep_time_quantiles(placed: DataFrame, status: DataFrame, accurac
     """
     from plateflow.operators.lifecycle import first_reached
 
-    orders = placed_dedup(placed).filter(F.col("restaurant_id").isNotNull()).select("order_id", "restaurant_id")
+    orders = placed_dedup(placed, ["restaurant_id"]).filter(F.col("restaurant_id").isNotNull()).select("order_id", "restaurant_id")
     firsts = first_reached(placed, status).select("order_id", "ACCEPTED", "READY")
     prep = (
         orders.join(firsts, "order_id")

@@ -151,15 +151,48 @@ def late_data_drop(
     distributed prefix scan over offset ranges, so one busy partition is
     still read by many tasks.
     """
-    size_us, grace_us = duration_us(size), duration_us(grace)
-    records = placed.select("partition", "offset", F.unix_micros("event_time").alias("_t")).dropDuplicates(
-        ["partition", "offset"]
+    return _with_lateness(placed.select("partition", "offset", "event_time"), size, grace, chunk)
+
+
+def revenue_late_correction(placed: DataFrame, size: str = "5 minutes", grace: str = "0 seconds", chunk: int = 1 << 20) -> DataFrame:
+    """Revenue of the windows that lack late records: as published, what came late, and both together.
+
+    The published revenue is that of a stream that drops records as
+    :func:`late_data_drop` marks them.  Only windows with a late record of an
+    order with restaurant and amount are returned, so the result can replace
+    just those in the published table.
+    """
+    records = placed.select("partition", "offset", "event_time", "restaurant_id", "total_amount")
+    known = _with_lateness(records, size, grace, chunk).filter(F.col("restaurant_id").isNotNull() & F.col("total_amount").isNotNull())
+
+    def revenue(counts: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counts, F.col("total_amount"))), F.lit(0)).cast("decimal(28,2)")
+
+    windows = known.groupBy("restaurant_id", "window_start").agg(
+        revenue(~F.col("late")).alias("published_revenue"),
+        revenue(F.col("late")).alias("late_revenue"),
+        revenue(F.lit(True)).alias("final_revenue"),
+        F.count_if("late").alias("late_orders"),
     )
+    return windows.filter("late_orders > 0")
+
+
+def revenue_in_time(placed: DataFrame, size: str = "5 minutes", grace: str = "0 seconds", chunk: int = 1 << 20) -> DataFrame:
+    """Revenue per restaurant and window as a stream publishes it that drops late records."""
+    records = placed.select("partition", "offset", "event_time", "restaurant_id", "total_amount")
+    known = _with_lateness(records, size, grace, chunk).filter("not late and restaurant_id is not null and total_amount is not null")
+    return known.groupBy("restaurant_id", "window_start").agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"))
+
+
+def _with_lateness(records: DataFrame, size: str, grace: str, chunk: int) -> DataFrame:
+    """``records`` once per partition and offset, with ``window_start`` and ``late`` instead of the event time."""
+    size_us, grace_us = duration_us(size), duration_us(grace)
+    others = [c for c in records.columns if c != "event_time"]
+    records = records.select(*others, F.unix_micros("event_time").alias("_t")).dropDuplicates(["partition", "offset"])
     with_time = running_total(records, ["partition"], "offset", F.col("_t"), "_stream_t", "max", False, chunk)
     start_us = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us))
     return with_time.select(
-        "partition",
-        "offset",
+        *others,
         F.timestamp_micros(start_us).alias("window_start"),
         F.coalesce(start_us + F.lit(size_us + grace_us) <= F.col("_stream_t"), F.lit(False)).alias("late"),
     )

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow import schemas as S
-from plateflow.operators import events, failures, lifecycle, reports
+from plateflow.operators import events, failures, lifecycle, reports, windows
 from plateflow.operators import log as L
-from plateflow.session import use_utc
+from plateflow.session import ensure_checkpoint_dir, use_utc
 from plateflow.sources import sinks
+from plateflow.sources.log import read_log, send_log, write_log
 from plateflow.sources.tables import read_table
 
 
@@ -187,3 +188,82 @@ def compact_changelog(spark: SparkSession, changelog: str, out: str, keys: list[
     log = sinks.read_batches(spark, changelog)
     sinks.publish_version(sinks.latest_per_key(log, keys, ["batch_id"]).drop("batch_id"), out)
     return sinks.read_current(spark, out)
+
+
+def publish_order_log(spark: SparkSession, root: str, out: str, broker: str | None = None) -> DataFrame:
+    """Publish all order events as one record log under ``out``, and to a broker if its address is given."""
+    placed, status, cancelled = _read(spark, root, "placed_events", "status_events", "cancel_events")
+    write_log(L.order_log(placed, status, cancelled), out)
+    published = read_log(spark, out)
+    if broker:
+        send_log(published, broker)
+    return published
+
+
+def redrive_dead_letters(spark: SparkSession, log: DataFrame, out: str) -> dict[str, int]:
+    """Send dead letters back to their topics under ``<out>/redriven`` and park the others under ``<out>/parked``.
+
+    Every run writes only what no earlier one has: a letter is known by its
+    own position, and by its origin where it names one, so a record that has
+    been sent stays sent even if a newer letter for it turns up.  Returns how
+    many records this run redrove and parked.
+    """
+    ensure_checkpoint_dir(spark)
+    decided = failures.dead_letter_redrive(log).checkpoint()
+    sent = {}
+    for action, name in (("redrive", "redriven"), ("park", "parked")):
+        letters, path, run = decided.filter(F.col("action") == action).drop("action"), f"{out}/{name}", 0
+        try:
+            before = sinks.read_batches(spark, path, "run")
+        except FileNotFoundError:
+            before = None
+        if before is not None:
+            run = before.agg(F.max("run")).first()[0] + 1
+            letters = letters.join(before.select("partition", "offset"), ["partition", "offset"], "left_anti")
+            origin = ["target_topic", "origin_partition", "origin_offset"]
+            letters = letters.join(before.dropna(subset=origin).select(origin), origin, "left_anti").select(letters.columns)
+        letters = letters.checkpoint()
+        sent[name] = letters.count()
+        if sent[name]:
+            sinks.write_once(letters, f"{path}/run={run}")
+    return sent
+
+
+def apply_daily_states(spark: SparkSession, changes: DataFrame, out: str) -> list[int]:
+    """Bring an order state table up to date with the changes of one or more days.
+
+    A later day wins, so days may be loaded again or out of order.  Returns
+    the buckets that were rewritten.
+    """
+    return sinks.upsert(spark, out, changes, ["order_id"], ["day"])
+
+
+def load_order_facts(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load the raw record log into the order warehouse table ``<out>/orders``; records that do not decode go to ``<out>/quarantine``.
+
+    A repeated load replaces each order's row by the same row.
+    """
+    log, restaurants, diners, couriers = _read(spark, root, "topic_log", "restaurants", "diners", "couriers")
+    decoded = L.decode_log(log)
+    sinks.publish_version(L.quarantine(decoded), f"{out}/quarantine")
+    sinks.upsert(spark, f"{out}/orders", lifecycle.order_facts(decoded, restaurants, diners, couriers), ["order_id"], [])
+    return sinks.read_current(spark, f"{out}/orders")
+
+
+def publish_revenue(spark: SparkSession, root: str, table: str) -> None:
+    """Publish five-minute revenue without the records that came too late for their window."""
+    (placed,) = _read(spark, root, "placed_events")
+    sinks.upsert(spark, table, windows.revenue_in_time(placed), ["restaurant_id", "window_start"], [])
+
+
+def correct_revenue(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Replace the windows of a published revenue table that lack late records; returns the corrections.
+
+    ``table`` is that of :func:`publish_revenue`.  A second run writes the same values again.
+    """
+    ensure_checkpoint_dir(spark)
+    (placed,) = _read(spark, root, "placed_events")
+    found = windows.revenue_late_correction(placed).checkpoint()
+    final = found.select("restaurant_id", "window_start", F.col("final_revenue").alias("revenue"))
+    sinks.upsert(spark, table, final, ["restaurant_id", "window_start"], [])
+    return found

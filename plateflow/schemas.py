@@ -57,6 +57,9 @@ HELLO_TOPIC = "intro.hello"
 INTRO_EVENTS_TOPIC = "intro.events"
 ORDER_TOPICS = [PLACED_TOPIC, STATUS_TOPIC, CANCELLED_TOPIC]
 
+# Partitions of the topics that order events are published on.
+TOPIC_PARTITIONS = {PLACED_TOPIC: 12, STATUS_TOPIC: 12, CANCELLED_TOPIC: 3}
+
 # Header names used by the producers and the dead-letter publisher.
 TYPE_HEADER = "__TypeId__"
 REPLY_TOPIC_HEADER = "kafka_replyTopic"

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow import schemas as S
-from plateflow.sources.tables import read_table, stream_table
+from plateflow.sources.sinks import kafka_options
+from plateflow.sources.tables import read_table, stream_table, table_path
 
 
 def read_log(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
@@ -22,6 +23,27 @@ def read_log(spark: SparkSession, root: str, topics: list[str] | None = None) ->
     return log.filter(F.col("topic").isin(*topics)) if topics else log
 
 
+def write_log(records: DataFrame, root: str) -> None:
+    """Write records so that :func:`read_log` and every log job can read them under ``root``.
+
+    Files hold ranges of one partition each, in offset order, however large
+    the partition.  An existing log is never touched: the write fails.
+    """
+    order = ["topic", "partition", "offset"]
+    ordered = records.select(*S.LOG.names).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.mode("errorifexists").parquet(table_path(root, "topic_log"))
+
+
+def send_log(records: DataFrame, bootstrap: str) -> None:
+    """Send records to a Kafka broker (needs the spark-sql-kafka package), each partition in offset order.
+
+    The broker numbers them anew.  A task that is run again sends its records
+    again, so consumers must tolerate repeats.
+    """
+    ordered = records.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+    ordered.select("topic", "partition", "key", "value", "headers").write.format("kafka").options(**kafka_options(bootstrap)).save()
+
+
 def stream_log(spark: SparkSession, root: str, topics: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored log as a stream, in bounded micro-batches when ``max_files_per_trigger`` is set.
 
