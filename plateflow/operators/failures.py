@@ -117,8 +117,10 @@ def cancellation_handler(batch: pd.DataFrame, attempt: int) -> pd.Series:
     return err
 
 
-def cancel_retry_dead_letter(log: DataFrame, policy: BackoffPolicy = BackoffPolicy()) -> DataFrame:
-    """Cancellation records through the stand-in handler with retries."""
+def cancel_retry_dead_letter(
+    log: DataFrame, policy: BackoffPolicy = BackoffPolicy(), handler: Handler = cancellation_handler, sleep: bool = False
+) -> DataFrame:
+    """Cancellation records through ``handler`` with retries; it sees their position, ``decodes`` and ``reason``."""
     decoded = decode_log(log.filter(F.col("topic") == S.CANCELLED_TOPIC), [S.CANCELLED_TOPIC])
     records = decoded.select(
         "topic",
@@ -127,7 +129,7 @@ def cancel_retry_dead_letter(log: DataFrame, policy: BackoffPolicy = BackoffPoli
         F.col("reject_reason").isNull().alias("decodes"),
         F.col("cancelled.reason").alias("reason"),
     )
-    handled = retry_dead_letter(records, cancellation_handler, policy)
+    handled = retry_dead_letter(records, handler, policy, sleep)
     return handled.select("topic", "partition", "offset", "attempts", "outcome", "error")
 
 

@@ -6,13 +6,18 @@ of a table that lives on between runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow import schemas as S
 from plateflow.operators import failures, intervals, lifecycle
 from plateflow.plans import outputs
 from plateflow.session import ensure_checkpoint_dir, run_folder, use_utc
-from plateflow.sources.tables import read_table
+from plateflow.sources import sinks
+from plateflow.sources.tables import read_table, stream_table
+from plateflow.streaming import releases
 
 
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -63,3 +68,20 @@ def kitchen_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
 def courier_shift_utilisation(spark: SparkSession, root: str) -> DataFrame:
     """Share of each courier's shift time spent on deliveries, per day."""
     return intervals.courier_shift_utilisation(*_read(spark, root, "courier_shifts", "status_events"))
+
+
+def order_request_release(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each order request: released on its reply, or dead after five attempts.
+
+    The recorded log runs through the stream first.  A heartbeat then settles
+    the requests at its end, in a second run on the same checkpoint.
+    """
+    (log,) = _read(spark, root, "topic_log")
+    out = run_folder(spark, "requests")
+    newest = log.agg(F.max("timestamp")).first()[0] or dt.datetime(1970, 1, 1)
+    for at in (dt.datetime(1970, 1, 2), newest + dt.timedelta(days=1)):
+        releases.heartbeat(spark, f"{out}/heartbeats", at)
+        beats = spark.readStream.schema(S.LOG).parquet(f"{out}/heartbeats")
+        stream = stream_table(spark, root, "topic_log").select(*releases.RECORD).unionByName(beats.select(*releases.RECORD))
+        releases.start_request_release(stream, out, f"{out}/checkpoint").awaitTermination()
+    return sinks.read_batches(spark, f"{out}/results").drop("batch_id")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plateflow.functions.columns import duration_us
-from plateflow.operators import events, joins, windows
+from plateflow.operators import events, failures, joins, windows
 from plateflow.operators import log as L
 from plateflow.sources.sinks import batch_folder_writer, split_writer, write_once
 
@@ -213,7 +213,7 @@ def start_table_upserts(
 
     The aggregate runs in update mode, so a batch carries only the keys it
     changed; :func:`plateflow.sources.sinks.upsert` merges them (newest by
-    ``order`` wins) and publishes a new version.  A batch replayed after a
+    ``order`` wins) and rewrites the buckets that hold them.  A batch replayed after a
     crash merges the same rows again, which leaves the table unchanged.
     """
     from plateflow.sources.sinks import upsert
@@ -234,9 +234,10 @@ def start_order_state(
 ) -> StreamingQuery:
     """Maintain the order state table from the three event streams.
 
-    State holds one row per order id; for long runs, bound it by running
-    the job on a schedule with ``availableNow`` and a fresh checkpoint per
-    period, since the table already holds earlier orders.
+    State holds one row per order id and lives as long as the checkpoint: a
+    fresh one would forget what earlier events said about an order.  To work
+    without it, apply :func:`plateflow.operators.lifecycle.order_state_daily_changes`
+    day by day.
     """
     from plateflow.operators.lifecycle import order_current_state
 
@@ -275,19 +276,31 @@ def start_batch_revenue(log: DataFrame, out: str, checkpoint: str, prefix: str =
     return _start(log.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def start_cancel_retries(log: DataFrame, results: str, dead_letters: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_cancel_retries(
+    log: DataFrame,
+    results: str,
+    dead_letters: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    handler: failures.Handler = failures.cancellation_handler,
+    policy: failures.BackoffPolicy = failures.BackoffPolicy(),
+    sleep: bool = False,
+) -> StreamingQuery:
     """Handle cancellation records with retries; write outcomes and each dead letter once.
 
+    With ``sleep``, failed records of a batch wait together as ``policy`` says
+    before ``handler`` sees them again.  That suits a service that recovers
+    within seconds; for longer waits see :mod:`plateflow.streaming.releases`.
+
     The stream's position is committed only after the batch's outcomes and
     dead letters are written, so a record is never acknowledged before it is
     done or dead; a replayed batch finds its outputs committed.
     """
-    from plateflow.operators import failures
 
     def write(df: DataFrame, batch_id: int) -> None:
         cancels = df.filter(F.col("topic") == "food.orders.cancelled").persist()
         try:
-            handled = failures.cancel_retry_dead_letter(cancels).persist()
+            handled = failures.cancel_retry_dead_letter(cancels, policy, handler, sleep).persist()
             write_once(handled, f"{results}/batch_id={batch_id}")
             write_once(failures.dead_letters(handled, cancels), f"{dead_letters}/batch_id={batch_id}")
             handled.unpersist()
