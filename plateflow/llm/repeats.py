@@ -87,7 +87,8 @@ def contexts(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     at = np.arange(len(words) + 1)
     edge = np.isin(at, edges)
-    first, last = np.where(edge, -_FAR, at), np.where(edge, _FAR, at)
+    # Before the first round there is a border beside every word, whatever its neighbours.
+    first, last = at.copy(), at.copy()
     names = words
     for number, most in enumerate(ROUNDS):
         left = mixed(names + np.uint64(number)) >> np.uint64(63) == 1
@@ -190,21 +191,25 @@ def _stretches_of(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _windows_of(texts: DataFrame, window: int) -> DataFrame:
-    """The single windows of the stretches listed in ``open``: ``context, words, doc, text_key, first``."""
+    """The single windows of the stretches listed in ``open``: ``doc, text_key, context, words, first``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            for doc, key, packed, listed in zip(batch["doc"], batch["text_key"], batch["packed"], batch["open"], strict=True):
+            rows = []
+            for n, (packed, listed) in enumerate(zip(batch["packed"], batch["open"], strict=True)):
                 hashes = SpanHashes(known.of(zstandard.decompress(packed).split()))
                 begin, end = (np.array([row[c] for row in listed], np.int64) for c in ("first", "last"))
                 count = end - begin + 1
                 first = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
                 context = np.repeat(np.array([row["context"] for row in listed], np.int64), count)
-                words = hashes(first, first + window).view(np.int64)
-                yield pd.DataFrame({"context": context, "words": words, "doc": doc, "text_key": key, "first": first})
+                rows.append((np.full(len(first), n), context, hashes(first, first + window).view(np.int64), first))
+            if rows:
+                text, context, words, first = map(np.concatenate, zip(*rows, strict=True))
+                keys = batch[["doc", "text_key"]].iloc[text].reset_index(drop=True)
+                yield keys.assign(context=context, words=words, first=first)
 
-    return texts.mapInPandas(compare, f"context long, words long, {_KEY}, first int")
+    return texts.mapInPandas(compare, f"{_KEY}, context long, words long, first int")
 
 
 def _covered(size: int, spans: list | None, window: int) -> np.ndarray:
@@ -252,12 +257,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             yield batch.drop(columns="text").assign(packed=[compress(t) for t in batch["text"]])
 
-    # Both joins below read the same shuffle of the texts.
+    # All joins with texts below read the same shuffle.  That is why windows are found twice instead of stored.
     key = [F.coalesce(c, F.lit(0)).alias(c) for c in ("doc", "text_key")]
     texts = keyed.select("doc", "text_key", "text", F.col("doc_id").isNull().alias("no_id")).mapInPandas(pack, f"{_KEY}, no_id boolean, packed binary")
     texts = texts.select(*key, "no_id", "packed").repartition("doc", "text_key")
     open_ = differing.filter("doc = home").groupBy("doc", "text_key").agg(F.collect_list(F.struct("context", "first", "last")).alias("open"))
-    windows = _windows_of(texts.join(open_, ["doc", "text_key"]).select("doc", "text_key", "packed", "open"), window).checkpoint()
+    windows = _windows_of(texts.join(open_, ["doc", "text_key"]).select("doc", "text_key", "packed", "open"), window)
     earliest = windows.groupBy("context", "words").agg(F.min("doc").alias("home"), F.max("doc").alias("end")).filter("home < end").drop("end")
     single = windows.join(earliest, ["context", "words"]).filter("doc > home").select("doc", "text_key", "first", F.col("first").alias("last"))
     repeats = whole.union(differing.filter("doc > home").select(place)).union(single)
