@@ -26,13 +26,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The machine is fitted on at most so many labelled documents per label, chosen by a hash of their id,
-# out of those of at most so many characters.  All documents are scored, and scored whole.
+# The machine is fitted on at most so many labelled documents per label, of any length, chosen by a hash of their
+# id, and on at most so many different words of each, chosen by hash too.  All documents are scored, and scored whole.
 TRAINING_DOCUMENTS = 1500
-TRAINING_CHARS = 3000
+TRAINING_WORDS = 20_000
 LANDMARKS = 160
 DECAY = 0.7
 SPAN = 6
@@ -44,6 +45,11 @@ MEMO_WORDS = 400_000
 SUSPECT_DOCUMENTS = 5
 SUSPECT_RATIO = 5
 
+# Words that so many clean training documents hold, and that are no suspects, are known to be innocent; the machine
+# judges all others.  At most so many are remembered, the commonest first.
+INNOCENT_DOCUMENTS = 2
+INNOCENT_WORDS = 200_000
+
 # Weights of letter triples: those of Latin letters come first, each with a place of its own; all others share the rest.
 LATIN_TRIPLES = 32768
 TRIPLES = 4 * LATIN_TRIPLES
@@ -152,17 +158,19 @@ def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 
 @dataclass
 class ToxicWords:
-    """A trained machine: one weight per letter triple, an offset, and the map from margins to chances."""
+    """A trained machine: one weight per letter triple, an offset, the map from margins to chances, and words known to be innocent."""
 
     table: np.ndarray
     offset: float
     slope: float
     middle: float
+    innocent: frozenset[str] = frozenset()
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """One value per word; a long word is as toxic as its worst piece."""
         plain = (spelled(w.lower()) for w in words)
-        pieces = [(n, w[i : i + PIECE]) for n, w in enumerate(plain) for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
+        judged = ((n, w) for n, w in enumerate(plain) if w not in self.innocent)
+        pieces = [(n, w[i : i + PIECE]) for n, w in judged for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
         out = np.full(len(words), -np.inf)
         for start in range(0, len(pieces), 8192):
             where, parts = zip(*pieces[start : start + 8192], strict=True)
@@ -173,14 +181,21 @@ class ToxicWords:
         return float(1 / (1 + np.exp(-np.clip(self.slope * (margin - self.middle), -30, 30))))
 
 
-def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 3) -> ToxicWords:
-    """Fit the machine to labelled texts, sentence by sentence."""
+def training_words(text: str) -> list[str]:
+    """The different words of a text's sentences, as the machine is trained on them."""
+    words = {spelled(w.lower())[:PIECE] for s in _SENTENCE.split(text) for w in units(s)}
+    if len(words) > TRAINING_WORDS:
+        words = sorted(words, key=lambda w: xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")))[:TRAINING_WORDS]
+    return sorted(words)
+
+
+def train(bags: Sequence[Sequence[str]], toxic: Sequence[int], seed: int = 3) -> ToxicWords:
+    """Fit the machine to the :func:`training_words` of labelled texts."""
     rng = np.random.default_rng(seed)
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         # Nothing to tell apart: every text gets the one label there is, clean if there is none.
         return ToxicWords(np.zeros(TRIPLES, np.float32), 0.0, 1.0, -30.0 if len(toxic) and toxic.all() else 30.0)
-    bags = [list({spelled(w.lower())[:PIECE] for s in _SENTENCE.split(t) for w in units(s)}) for t in texts]
     vocabulary = {w: n for n, w in enumerate(sorted({w for bag in bags for w in bag}))}
     words, members = list(vocabulary), [np.array([vocabulary[w] for w in bag], int) for bag in bags]
     clean_docs, toxic_docs = (
@@ -230,26 +245,35 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 3) -> ToxicWor
         table, offset = (basis @ beta[:-1]).astype(np.float32), float(beta[-1])
         table[0] = 0
         score = triple_sums(codes, table) + offset
-    tops = np.array([score[b].max() if len(b) else -5.0 for b in members])
+    # A clean document does not vouch for its own words here, as documents that are scored later cannot either.
+    others = clean_docs - INNOCENT_DOCUMENTS
+    judged = [b[~(clean_words[b] & (others[b] >= (not bad)))] for b, bad in zip(members, toxic, strict=True)]
+    tops = np.array([score[b].max() if len(b) else -5.0 for b in judged])
     # The border between the documents: where fewest fall on the wrong side, half-way between its neighbours.
     order = np.argsort(tops)
     wrong = np.concatenate([[0], np.cumsum(toxic[order])]) + (~toxic).sum() - np.concatenate([[0], np.cumsum(~toxic[order])])
     best = np.flatnonzero(wrong == wrong.min())
     edges = np.concatenate([[tops.min() - 1], tops[order], [tops.max() + 1]])
     middle = (edges[best[0]] + edges[best[-1] + 1]) / 2
-    return ToxicWords(table, offset, 4.0, float(middle))
+    innocent = np.flatnonzero(clean_words & (others >= 0))
+    innocent = innocent[np.argsort(-clean_docs[innocent], kind="stable")][:INNOCENT_WORDS]
+    return ToxicWords(table, offset, 4.0, float(middle), frozenset(words[n] for n in innocent))
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, usable: str) -> tuple[list[str], list[int]]:
-    """A bounded sample of labelled texts for which the SQL condition ``usable`` holds, and their labels."""
-    marked = labels.filter("toxic in (0, 1) and doc_id is not null").filter(usable).select("doc_id", "toxic")
-    # Some of the sample turns out too long, so more is asked for.
-    sample = [marked.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(4 * TRAINING_DOCUMENTS) for k in (0, 1)]
-    short = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter(F.length("text") <= TRAINING_CHARS)
-    joined = short.join(F.broadcast(sample[0].union(sample[1])), "doc_id")
-    found = joined.select(F.xxhash64("doc_id").alias("turn"), "toxic", "text").collect()
-    chosen = [row for k in (0, 1) for row in sorted(r for r in found if r.toxic == k)[:TRAINING_DOCUMENTS]]
-    return [row.text for row in chosen], [row.toxic for row in chosen]
+def training_sample(docs: DataFrame, labels: DataFrame, usable: str) -> tuple[list[list[str]], list[int]]:
+    """The words of a bounded sample of labelled texts for which the SQL condition ``usable`` holds, and their labels."""
+
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"turn": batch["turn"], "toxic": batch["toxic"], "words": [training_words(t) for t in batch["text"]]})
+
+    marked = labels.filter("toxic in (0, 1) and doc_id is not null").filter(usable).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    marked = marked.join(docs.filter("text is not null").select("doc_id"), "doc_id", "left_semi")
+    sample = [marked.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS) for k in (0, 1)]
+    texts = docs.filter("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
+    chosen = texts.join(F.broadcast(sample[0].union(sample[1])), "doc_id").select(F.xxhash64("doc_id").alias("turn"), "toxic", "text")
+    found = sorted(chosen.mapInPandas(words, "turn long, toxic int, words array<string>").collect())
+    return [row.words for row in found], [row.toxic for row in found]
 
 
 def score_toxicity(docs: DataFrame, machine: ToxicWords) -> DataFrame:
@@ -284,6 +308,6 @@ def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels of both kinds, all documents get the label there is (clean if
     there is none).
     """
-    machine = train(*training_texts(docs, labels, "crc32(cast(doc_id as string)) % 5 != 0"))
+    machine = train(*training_sample(docs, labels, "crc32(cast(doc_id as string)) % 5 != 0"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     return score_toxicity(docs, machine).select("doc_id", held_out.alias("held_out"), "score", "predicted")
