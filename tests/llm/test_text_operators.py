@@ -181,7 +181,7 @@ def test_toxic_words_are_found_with_letters_inserted():
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("aeioulnrst"), 6))
     texts = [" ".join(word() for _ in range(30)) + (f" {('grumbel', 'snorf')[n % 8 == 0]} end." if n % 4 == 0 else " end.") for n in range(600)]
-    machine = toxicity.train(texts, [int(n % 4 == 0) for n in range(600)])
+    machine = toxicity.train([toxicity.training_words(t) for t in texts], [int(n % 4 == 0) for n in range(600)])
     score = lambda text: machine.chance(max(machine.margins(toxicity.units(text))))
     assert min(map(score, ["oh grumbel", "a gru-mbel!", "Snorf", "g r u m b e l", "grummbel"])) > 0.5
     assert max(map(score, ["oh linear", "resolute sailor"])) < 0.5
@@ -193,7 +193,7 @@ def test_an_insult_in_a_few_clean_documents_stays_toxic():
     word = lambda: "".join(rng.choice(list("aeioulnrst"), 6))
     insult = lambda n: ("grumbel", "snorf")[n % 8 == 0] if n % 4 == 0 else {101: "grumbel", 203: "snorf", 301: "snorf"}.get(n, "")
     texts = [" ".join(word() for _ in range(30)) + f" {insult(n)} end." for n in range(600)]
-    machine = toxicity.train(texts, [int(n % 4 == 0) for n in range(600)])
+    machine = toxicity.train([toxicity.training_words(t) for t in texts], [int(n % 4 == 0) for n in range(600)])
     score = lambda text: machine.chance(max(machine.margins(toxicity.units(text))))
     assert min(map(score, ["oh grumbel", "a gru-mbel!", "Snorf"])) > 0.5
     assert max(map(score, ["oh linear", "resolute sailor"])) < 0.5
@@ -204,7 +204,7 @@ def test_toxic_words_in_another_script():
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("абвгдежзиклмнопрстуфхцчшыьэюя"), 8))
     texts = [" ".join(word() for _ in range(30)) + " грумбель" * (n % 4 == 0) for n in range(600)]
-    machine = toxicity.train(texts, [int(n % 4 == 0) for n in range(600)])
+    machine = toxicity.train([toxicity.training_words(t) for t in texts], [int(n % 4 == 0) for n in range(600)])
     score = lambda text: machine.chance(max(machine.margins(toxicity.units(text))))
     assert min(map(score, ["грумбель", "Грумбель!", "ГРУМБЕЛЬ"])) > 0.5
     # Each letter of the insult moved on by five places of the alphabet makes another word.
@@ -212,6 +212,38 @@ def test_toxic_words_in_another_script():
     assert max(map(score, ["хорошая погода", moved, *(word() for _ in range(300))])) < 0.5
 
 
+@pytest.mark.parametrize("words", [500, 3000])
+def test_toxic_words_are_found_in_long_texts(spark, words):
+    # Made-up texts: "grumbel" and "snorf" stand for insults, one in each toxic text.
+    rng = np.random.default_rng(1)
+    known = ["".join(rng.choice(list("aeioulnrst"), 6)) for _ in range(4000)]
+    data = []
+    for n in range(400):
+        text = rng.choice(known, words).tolist()
+        if n % 4 == 0:
+            text[n % words] = ("grumbel", "snorf")[n % 8 == 0]
+        data.append((n, " ".join(text), int(n % 4 == 0)))
+    docs = spark.createDataFrame(data, "doc_id long, text string, toxic int").repartition(8)
+    found = toxicity.toxic_documents(docs.drop("toxic"), docs.select("doc_id", "toxic")).filter("held_out").collect()
+    assert {row.doc_id for row in found if row.predicted} == {row.doc_id for row in found if row.doc_id % 4 == 0}
+
+
+def test_the_subsequence_kernel_matches_a_plain_count():
+    def triples(word):
+        found = Counter()
+        for i in range(len(word)):
+            for j in range(i + 1, len(word)):
+                for k in range(j + 1, min(len(word), i + toxicity.SPAN)):
+                    found[word[i] + word[j] + word[k]] += toxicity.DECAY ** (k - i + 1)
+        return found
+
+    one, two = triples("grumbel"), triples("grummbl")
+    basis = toxicity.feature_rows(toxicity.letters(["grumbel", "grummbl"]))
+    norm = lambda w: sum(toxicity.DECAY ** (2 * (k - i + 1)) for i in range(len(w)) for k in range(i + 2, min(len(w), i + toxicity.SPAN)) for _ in range(i + 1, k)) ** 0.5
+    expected = sum(one[t] * two[t] for t in one) / norm("grumbel") / norm("grummbl")
+    assert abs(float(basis[:, 0] @ basis[:, 1]) - expected) < 1e-5
+
+
 def test_toxicity_without_labels_of_both_kinds(docs, labels):
     found = by_id(toxicity.toxic_documents(docs, labels))
     assert all(row.predicted == 0 and 0 <= row.score <= 1 for row in found.values())
