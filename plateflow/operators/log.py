@@ -445,14 +445,15 @@ def keyed_partition_layout(placed: DataFrame, n: int = 12) -> DataFrame:
     )
 
 
-def lay_out(records: DataFrame, tasks: int) -> DataFrame:
+def lay_out(records: DataFrame) -> DataFrame:
     """Order records for writing by new partition, then event time, partition, offset.
 
     Range partitioning splits a busy target partition over several tasks
-    while each output file stays a sorted, disjoint slice.
+    while each output file stays a sorted, disjoint slice.  The session's
+    shuffle settings decide how many.
     """
     order = ["new_partition", "event_time", "partition", "offset"]
-    return records.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return records.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def atomic_multi_write_records(placed: DataFrame, status: DataFrame) -> DataFrame:

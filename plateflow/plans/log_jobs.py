@@ -230,7 +230,7 @@ def routed_publish(spark: SparkSession, root: str) -> DataFrame:
 def keyed_partition_layout(spark: SparkSession, root: str) -> DataFrame:
     """Placed records with the partition the producer's key hash gives them."""
     use_utc(spark)
-    laid = L.lay_out(L.keyed_partition_layout(read_table(spark, root, "placed_events"), 12), 12)
+    laid = L.lay_out(L.keyed_partition_layout(read_table(spark, root, "placed_events"), 12))
     return laid.select("key", "order_id", "partition", "offset", "new_partition")
 
 

@@ -62,7 +62,7 @@ def upsert_order_state(spark: SparkSession, root: str, out: str) -> DataFrame:
 def write_keyed_layout(spark: SparkSession, root: str, out: str, n: int = 12) -> DataFrame:
     """Write placed records partitioned by their key-hash partition, ordered inside each."""
     (placed,) = _read(spark, root, "placed_events")
-    laid = L.lay_out(L.keyed_partition_layout(placed, n), n)
+    laid = L.lay_out(L.keyed_partition_layout(placed, n))
     sinks.publish_version(laid, out, ["new_partition"])
     return sinks.read_current(spark, out)
 

@@ -168,12 +168,23 @@ def test_delivery_eta_covers_open_orders_only(spark):
     assert pred.join(cancelled, "order_id", "left_semi").count() == 0
 
 
-def test_encoding_leaves_out_the_row_itself(spark):
-    rows = spark.createDataFrame([("a", 1.0, True), ("a", 0.0, True), ("a", None, False), (None, 1.0, True)], "k string, y double, t boolean")
+def test_encoding_takes_the_mean_of_other_folds(spark):
+    data = [(f"o{n}", "ab"[n % 3 == 0], float(n % 4 == 0), True) for n in range(60)] + [("open", "a", None, False), ("new", "c", None, False), ("none", None, 1.0, True)]
+    rows = spark.createDataFrame(data, "order_id string, k string, y double, t boolean").withColumn("fold", F.pmod(F.xxhash64("order_id"), F.lit(5)))
     got = models.with_target_encoding(rows, F.col("t"), "k", "y", "m", prior_weight=1.0).collect()
-    mean = 2 / 3
-    expected = {("a", 1.0): mean / 2, ("a", 0.0): (1 + mean) / 2, ("a", None): (1 + mean) / 3, (None, 1.0): mean}
-    assert {(r.k, r.y): round(r.m, 9) for r in got} == {k: round(v, 9) for k, v in expected.items()}
+    overall = sum(r.y for r in got if r.t) / sum(r.t for r in got)
+    for row in got:
+        others = [r.y for r in got if r.t and r.k == row.k and row.k is not None and not (row.t and r.fold == row.fold)]
+        assert row.m == pytest.approx((sum(others) + overall) / (len(others) + 1))
+
+
+def test_encoding_does_not_give_the_label_away(spark):
+    data = [(f"o{n}", "a", float(n < 10), True) for n in range(100)]
+    rows = spark.createDataFrame(data, "order_id string, k string, y double, t boolean")
+    got = models.with_target_encoding(rows, F.col("t"), "k", "y", "m").collect()
+    # Rows of both labels share each of the few values there are.
+    assert len({r.m for r in got}) <= 5
+    assert {r.m for r in got if r.y} & {r.m for r in got if not r.y}
 
 
 def test_demand_forecast_keeps_quiet_restaurants(spark):
