@@ -83,15 +83,16 @@ def host_verdicts(rules: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """Per host: documents, failures, shrunken failure rate, and whether the host is rejected.
 
     The prior's mean and strength come from the mean and variance of the
-    hosts' own rates (method of moments).  Its strength is at least two
-    documents; where all hosts fail equally often, it is that of a thousand.
+    hosts' own rates (method of moments), less the variance that chance alone
+    gives hosts of few documents.  Its strength is at least two documents;
+    where hosts differ no more than by chance, it is that of a thousand.
     """
     hosts = rules.filter("host is not null").groupBy("host").agg(
         F.count(F.lit(1)).alias("host_docs"), F.count_if("base_failed").alias("host_failed")
     )
     rate = F.col("host_failed") / F.col("host_docs")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = mean or 0.0
+    mean, spread, thin = (v or 0.0 for v in hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("host_docs"))).first())
+    spread = max(0.0, spread - mean * (1 - mean) * thin) / max(1 - thin, 1e-9)
     strength = min(1000.0, max(2.0, mean * (1 - mean) / spread - 1)) if spread else 1000.0
     shrunken = (F.col("host_failed") + mean * strength) / (F.col("host_docs") + strength)
     return hosts.withColumn("host_rate", shrunken).withColumn("host_rejected", shrunken > max_rate)
