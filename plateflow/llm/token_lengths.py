@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,22 +26,37 @@ from plateflow.session import ensure_checkpoint_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space of a length that the pattern above cannot match.
+_LONG_SPACE = re.compile("[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+def token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a text.  Very long white space is encoded apart, as the one piece that the pattern would make of it."""
+    total, at = 0, 0
+    for run in _LONG_SPACE.finditer(text):
+        # A last space before a word belongs to the word.
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def length_histogram(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``length, docs``: how many documents have each length in tokens (null text: 0)."""
     with open(ranks_file, "rb") as file:
         ranks = file.read()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoding(ranks).encode_ordinary
+        encoding = _encoding(ranks)
         lengths: Counter[int] = Counter()
         for batch in batches:
-            lengths.update(len(encode(text)) if text else 0 for text in batch["text"])
+            lengths.update(token_count(encoding, text) if text else 0 for text in batch["text"])
         yield pd.DataFrame({"length": list(lengths), "docs": list(lengths.values())}, dtype="int64")
 
     counted = docs.select(F.col("text").cast("string").alias("text")).mapInPandas(count, "length long, docs long")
