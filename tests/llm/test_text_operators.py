@@ -144,6 +144,21 @@ def test_length_histogram_answers_limits(docs):
         assert row.longer_docs == sum(n > limit for n in lengths)
 
 
+def test_long_white_space_is_counted():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = token_lengths._encoding(file.read())
+    for text in ("a" + " " * 30_000 + "b\n" + "\n" * 20_000 + "c", "\t " * 9_000, " " * 15_000 + "\nword"):
+        assert token_lengths.token_count(encoding, text) == len(encoding.encode_ordinary(text))
+    assert token_lengths.token_count(encoding, "a" + " " * 1_000_000 + "b") > 2
+
+
+def test_small_hosts_are_not_judged_by_chance(spark):
+    good = np.random.default_rng(5).random(3000) > 0.3
+    data = [(n, BASE if good[n] else "short", None, f"h{n // 3}", None) for n in range(3000)]
+    frame = spark.createDataFrame(data, "doc_id long, text string, lang string, source string, n_chars long").repartition(8)
+    assert host_rules.host_quality(frame).filter("not kept and not base_failed").count() == 0
+
+
 def test_letter_model_chances_add_up(spark):
     texts = spark.createDataFrame([("abab abc",), ("cab bac",)], "text string")
     trained = perplexity.gram_counts(texts)
