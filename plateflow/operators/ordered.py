@@ -9,6 +9,7 @@ small table with one row per ``(key, chunk)``:
 
 * :func:`running_total` – running sum, count or max per key, exclusive or
   inclusive of the current row (a distributed prefix scan);
+* :func:`sums_before` – sums of several columns over all earlier times of the key;
 * :func:`sessionize` – sessions per key for a gap rule, looking back only
   one gap, which a halo copy of the previous chunk's tail provides;
 * :func:`range_sum` – sums over a trailing range frame ``[t - width, t]``,
@@ -79,6 +80,23 @@ def running_total(
     return joined.withColumn(out, total).drop(_CHUNK, "_v", "_local", "_prior")
 
 
+def sums_before(changes: DataFrame, key: str, t_col: str, columns: Sequence[str], chunk: int) -> DataFrame:
+    """For each key and time in ``changes``: the sum of each column over the key's strictly earlier rows.
+
+    Returns one row per ``key`` and ``t_col`` (a long); several rows may
+    share a time.  ``chunk`` is the width of the time range one task scans.
+    """
+    at = changes.groupBy(key, t_col).agg(*[F.sum(c).alias(c) for c in columns])
+    at = at.withColumn(_CHUNK, F.floor(F.col(t_col) / F.lit(chunk)).cast("long"))
+    earlier = Window.partitionBy(key, _CHUNK).orderBy(t_col).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = at.groupBy(key, _CHUNK).agg(*[F.sum(c).alias(c) for c in columns])
+    before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(key, _CHUNK, *[F.sum(c).over(before).alias(f"_{c}") for c in columns])
+    local = at.select(key, _CHUNK, t_col, *[F.sum(c).over(earlier).alias(c) for c in columns])
+    total = [(F.coalesce(c, F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in columns]
+    return local.join(carried, [key, _CHUNK]).select(key, t_col, *total)
+
+
 def _with_halo(points: DataFrame, t_col: str, width: int, chunk: int) -> DataFrame:
     """Tag rows with their chunk, and copy rows near a chunk's end into the next chunk.
 

@@ -10,16 +10,19 @@ visible, and a rerun simply publishes again.  Nothing is deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow import schemas as S
-from plateflow.operators import events, failures, lifecycle, reports, windows
+from plateflow.functions.columns import utc_date
+from plateflow.operators import events, failures, lifecycle, positions, reports, windows
 from plateflow.operators import log as L
 from plateflow.session import ensure_checkpoint_dir, use_utc
 from plateflow.sources import sinks
 from plateflow.sources.log import read_log, send_log, write_log
-from plateflow.sources.tables import read_table
+from plateflow.sources.tables import read_table, table_path
 
 
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -267,3 +270,44 @@ def correct_revenue(spark: SparkSession, root: str, table: str) -> DataFrame:
     final = found.select("restaurant_id", "window_start", F.col("final_revenue").alias("revenue"))
     sinks.upsert(spark, table, final, ["restaurant_id", "window_start"], [])
     return found
+
+
+def rekey_placed_log(spark: SparkSession, root: str, out: str, n: int = 12) -> DataFrame:
+    """Write the placed topic keyed by order under ``out``, with every group's position in it; returns the positions.
+
+    ``out`` then holds a log and commits that every log job can read.  The
+    table ``<out>/moved_records`` tells where each old record went, for
+    positions that are kept elsewhere.
+    """
+    log, commits = _read(spark, root, "topic_log", "consumer_commits")
+    positions.moved_records(log, n).write.mode("errorifexists").parquet(f"{out}/moved_records")
+    moved = spark.read.parquet(f"{out}/moved_records")
+    write_log(positions.rekeyed_log(log, moved), out)
+    translated = positions.translated_positions(moved, commits, n)
+    saved_at = commits.filter(F.col("topic") == S.PLACED_TOPIC).groupBy("group_id").agg(F.max("committed_at").alias("committed_at"))
+    translated.join(saved_at, "group_id").select(
+        "group_id", F.lit(S.PLACED_TOPIC).alias("topic"), "partition", "committed_offset", "committed_at", F.lit("re-keyed").alias("metadata")
+    ).write.mode("errorifexists").parquet(table_path(out, "consumer_commits"))
+    return translated
+
+
+def archive_day(log: DataFrame, day: dt.date, out: str) -> bool:
+    """Add the records of one UTC date to the archive under ``out``; returns whether it was still missing.
+
+    Run it when the date is over.  A load that broke off can simply run
+    again: readers see a date once its load has finished, and only once.
+    """
+    start = F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86_400))
+    records = log.filter((F.col("timestamp") >= start) & (F.col("timestamp") < start + F.expr("INTERVAL 24 HOURS")))
+    return sinks.write_once(records.select(*S.LOG.names), f"{out}/day={day}")
+
+
+def archive_log(log: DataFrame, out: str) -> list[dt.date]:
+    """Archive every UTC date of the log that the archive lacks, oldest first; returns these dates."""
+    days = sorted(row[0] for row in log.select(utc_date("timestamp")).distinct().collect())
+    return [day for day in days if archive_day(log, day, out)]
+
+
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    """All archived records with the ``day`` of their load; a filter on ``day`` reads only those loads."""
+    return sinks.read_batches(spark, out, "day").select(F.col("day").cast("date").alias("day"), *S.LOG.names)

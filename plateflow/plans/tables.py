@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow import schemas as S
-from plateflow.operators import failures, intervals, lifecycle
+from plateflow.operators import failures, features, intervals, lifecycle, positions
 from plateflow.plans import outputs
 from plateflow.session import ensure_checkpoint_dir, run_folder, use_utc
 from plateflow.sources import sinks
@@ -70,6 +70,21 @@ def courier_shift_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return intervals.courier_shift_utilisation(*_read(spark, root, "courier_shifts", "status_events"))
 
 
+def placed_log_rekey(spark: SparkSession, root: str) -> DataFrame:
+    """Each consumer group's positions in the placed topic after its keys changed from restaurants to orders."""
+    return outputs.rekey_placed_log(spark, root, run_folder(spark, "rekeyed_log"))
+
+
+def consumer_read_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How often each consumer group read each log record, and what it skipped."""
+    return positions.consumer_read_audit(*_read(spark, root, "topic_log", "consumer_commits"))
+
+
+def order_features_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Training table of the order models: what was known when each order was placed, and what became of it."""
+    return features.order_features_as_of(*_read(spark, root, "placed_events", "status_events", "cancel_events"))
+
+
 def order_request_release(spark: SparkSession, root: str) -> DataFrame:
     """What became of each order request: released on its reply, or dead after five attempts.
 
