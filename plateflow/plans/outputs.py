@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plateflow import schemas as S
 from plateflow.functions.columns import utc_date
-from plateflow.operators import events, failures, lifecycle, positions, reports, windows
+from plateflow.operators import events, failures, lifecycle, positions, recommendations, reports, windows
 from plateflow.operators import log as L
 from plateflow.session import ensure_checkpoint_dir, use_utc
 from plateflow.sources import sinks
@@ -311,3 +311,12 @@ def archive_log(log: DataFrame, out: str) -> list[dt.date]:
 def read_archive(spark: SparkSession, out: str) -> DataFrame:
     """All archived records with the ``day`` of their load; a filter on ``day`` reads only those loads."""
     return sinks.read_batches(spark, out, "day").select(F.col("day").cast("date").alias("day"), *S.LOG.names)
+
+
+def write_recommendations(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Publish ten untried restaurants per customer, and in ``<out>/quality`` how often such a list finds a withheld one."""
+    ensure_checkpoint_dir(spark)
+    tried = recommendations.tried_restaurants(*_read(spark, root, "placed_events", "restaurants")).checkpoint()
+    sinks.publish_version(recommendations.recommendation_quality(tried), f"{out}/quality")
+    sinks.publish_version(recommendations.recommend(tried), f"{out}/recommendations")
+    return sinks.read_current(spark, f"{out}/recommendations")

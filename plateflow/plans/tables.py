@@ -85,6 +85,11 @@ def order_features_as_of(spark: SparkSession, root: str) -> DataFrame:
     return features.order_features_as_of(*_read(spark, root, "placed_events", "status_events", "cancel_events"))
 
 
+def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten restaurants that each diner has not tried, best first; their measured quality is published beside them."""
+    return outputs.write_recommendations(spark, root, run_folder(spark, "recommendations"))
+
+
 def order_request_release(spark: SparkSession, root: str) -> DataFrame:
     """What became of each order request: released on its reply, or dead after five attempts.
 
