@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow import schemas as S
-from plateflow.functions.codec import decode_columns, encode_payload
+from plateflow.functions.codec import decode_columns, encode_payload, once
 from plateflow.functions.columns import (
     duration_us,
     header_int,
@@ -406,7 +406,7 @@ def order_log(placed: DataFrame, status: DataFrame, cancelled: DataFrame, partit
     records = event_publish(placed, status, cancelled, carry=["event_time", "partition", "offset"])
     records = records.withColumnsRenamed({"event_time": "timestamp", "partition": "_partition", "offset": "_offset"})
     size = F.coalesce(*[F.when(F.col("topic") == topic, F.lit(n)) for topic, n in partitions.items()])
-    records = records.withColumns({"partition": key_hash_partition("key", size), "_t": F.unix_micros("timestamp")})
+    records = records.withColumn("partition", once(key_hash_partition("key", size))).withColumn("_t", F.unix_micros("timestamp"))
     numbered = running_total(records, ["topic", "partition"], ["_t", "_partition", "_offset"], F.lit(1), "_n", chunk=duration_us("1 hour"))
     return numbered.withColumn("offset", (F.col("_n") - 1).cast("long")).select(*S.LOG.names)
 

@@ -144,6 +144,25 @@ def test_key_hash_partition(spark, key, expected):
     assert df.select(key_hash_partition("k", 12)).first()[0] == expected
 
 
+def test_key_hash_partition_of_any_bytes(spark):
+    # Made-up keys with every byte value, each of another length.
+    keys = [bytes((7 * i + j) % 256 for j in range(i)) for i in range(1, 300)]
+
+    def expected(key):
+        h = 1
+        for byte in key:
+            h = (31 * h + (byte - 256 if byte > 127 else byte)) % 2**32
+        return abs(h - 2**32 if h >= 2**31 else h) % 1009
+
+    found = spark.createDataFrame([(k,) for k in keys], "k binary").select("k", key_hash_partition("k", 1009)).collect()
+    assert {bytes(k): p for k, p in found} == {k: expected(k) for k in keys}
+
+
+def test_key_hash_partition_folds_each_key_once(spark, capsys):
+    spark.createDataFrame([("rest-001",)], "k string").select(key_hash_partition("k", 12).alias("p")).explain()
+    assert capsys.readouterr().out.count("aggregate(") == 1
+
+
 def test_key_hash_partition_zero_partitions(spark):
     assert spark.createDataFrame([("rest-001",)], "k string").select(key_hash_partition("k", 0)).first()[0] == 0
 
