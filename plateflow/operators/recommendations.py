@@ -52,7 +52,9 @@ def recommend(tried: DataFrame, k: int = 10, prior: float = 1000.0) -> DataFrame
     ranked = counts.groupBy("favourite").agg(F.sort_array(F.collect_list(entry))["restaurant_id"].alias("ranked")).join(needed, "favourite")
     ranked = ranked.select("favourite", F.slice("ranked", 1, F.col("length")).alias("ranked"))
 
-    best = F.slice(F.array_except("ranked", "tried"), 1, k)
+    # The start of the ranking is enough: its first m + k hold k others for a customer who tried m.
+    start = F.slice("ranked", 1, F.size("tried") + k)
+    best = F.slice(F.array_except(start, "tried"), 1, k)
     found = diners.join(ranked, "favourite").select("customer_id", F.posexplode(best).alias("place", "restaurant_id"))
     return found.select("customer_id", (F.col("place") + 1).alias("rank"), "restaurant_id")
 

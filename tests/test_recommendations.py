@@ -66,3 +66,14 @@ def test_no_orders_no_recommendations(spark):
     empty = spark.createDataFrame([], TRIED)
     assert recommendations.recommend(empty).isEmpty()
     assert recommendations.recommendation_quality(empty).first().customers == 0
+
+
+def test_diners_are_compared_with_as_much_of_the_ranking_as_they_need(spark, capsys):
+    # Made-up diners: one busy diner makes the ranking of a favourite long for everybody who shares it.
+    rows = [("busy", f"r{i:03}", 2 if i == 0 else 1, None) for i in range(200)] + [(f"d{i}", "r000", 1, None) for i in range(5)]
+    tried = spark.createDataFrame(rows, "customer_id string, restaurant_id string, orders long, first_order timestamp")
+    found = recommendations.recommend(tried)
+    assert {(r.customer_id, r.rank) for r in found.collect()} == {(f"d{i}", n) for i in range(5) for n in range(1, 11)}
+    capsys.readouterr()
+    found.explain()
+    assert "array_except(slice(" in capsys.readouterr().out
