@@ -11,48 +11,55 @@ load at a time and returns every change it made.  The streaming form runs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.columns import duration_us
-from plateflow.operators.ordered import running_total
 
 SESSION_COLS = ["customer_id", "session_start", "session_end", "spend", "orders"]
 SESSION_SCHEMA = "customer_id string, session_start timestamp, session_end timestamp, spend decimal(28,2), orders bigint"
+_SESSION = "struct<session_start: timestamp, session_end: timestamp, spend: decimal(28,2), orders: bigint>"
 
 
-def merge_intervals(intervals: DataFrame, gap_us: int, chunk_us: int = 3_600_000_000) -> DataFrame:
+def merge_intervals(intervals: DataFrame, gap_us: int) -> DataFrame:
     """Merge each customer's intervals whose distance is at most ``gap_us``.
 
-    ``intervals`` has ``customer_id, _s, _e`` (epoch micros), ``spend`` and
-    ``orders``.  Sorted by start, an interval opens a new session when it
-    starts more than ``gap_us`` after the latest end before it; the latest
-    end is a distributed running maximum, the session number a running sum.
-    Identical intervals are summed first so that the order is total.
+    ``intervals`` has ``customer_id, _s, _e`` (epoch micros), ``spend``,
+    ``orders`` and ``session``, the stored session that an interval stands for
+    or null.  Returns the session columns and ``merged``, the stored sessions
+    that went into each.
+
+    Intervals that start within the same stretch of one gap always belong
+    together, so they are summed first.  What is left of a customer is at most
+    one row per gap of time, however many orders there are.  Sorted by start,
+    such a row opens a new session when it starts more than a gap after the
+    latest end before it.
     """
-    intervals = intervals.groupBy("customer_id", "_s", "_e").agg(
-        F.sum("spend").alias("spend"), F.sum("orders").alias("orders")
-    )
-    with_end = running_total(intervals, ["customer_id"], ["_s", "_e"], F.col("_e"), "_prev_end", "max", False, chunk_us)
-    flagged = with_end.withColumn(
-        "_new", F.when(F.col("_prev_end").isNull() | (F.col("_s") - F.col("_prev_end") > F.lit(gap_us)), 1).otherwise(0)
+    cells = intervals.groupBy("customer_id", F.floor(F.col("_s") / F.lit(max(gap_us, 1))).alias("_cell")).agg(
+        F.min("_s").alias("_s"),
+        F.max("_e").alias("_e"),
+        F.sum("spend").alias("spend"),
+        F.sum("orders").alias("orders"),
+        F.collect_list("session").alias("merged"),
     )
-    numbered = running_total(flagged, ["customer_id"], ["_s", "_e"], F.col("_new"), "_seq", "sum", True, chunk_us)
+    by_start = Window.partitionBy("customer_id").orderBy("_s")
+    latest_end = F.max("_e").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce((F.col("_s") - latest_end > F.lit(gap_us)).cast("int"), F.lit(1))
+    numbered = cells.withColumn("_opens", opens).withColumn("_seq", F.sum("_opens").over(by_start))
     return numbered.groupBy("customer_id", "_seq").agg(
         F.timestamp_micros(F.min("_s")).alias("session_start"),
         F.timestamp_micros(F.max("_e")).alias("session_end"),
         F.sum("spend").cast("decimal(28,2)").alias("spend"),
         F.sum("orders").cast("long").alias("orders"),
+        F.flatten(F.collect_list("merged")).alias("merged"),
     ).drop("_seq")
 
 
-def stitch(state: DataFrame, new_events: DataFrame, gap: str = "5 minutes") -> tuple[DataFrame, DataFrame]:
-    """Apply one load of placed events to the session table.
+def next_sessions(state: DataFrame, new_events: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """The session table after one load of placed events, with what :func:`session_changes` needs.
 
-    Returns ``(new_state, changes)``.  ``changes`` has the session columns
-    plus ``change``: ``upsert`` for a new or grown session, ``delete`` for
-    every session that was replaced.  A session is identified by customer,
-    start and end, so a grown session retracts its earlier extent.
+    Each session carries ``merged``: the earlier sessions that went into it,
+    or null if its customer does not appear in the load.
     """
     gap_us = duration_us(gap)
     points = new_events.filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()).select(
@@ -61,21 +68,41 @@ def stitch(state: DataFrame, new_events: DataFrame, gap: str = "5 minutes") -> t
         F.unix_micros("event_time").alias("_e"),
         F.col("total_amount").cast("decimal(28,2)").alias("spend"),
         F.lit(1).cast("long").alias("orders"),
+        F.lit(None).cast(_SESSION).alias("session"),
     )
     touched = points.select("customer_id").distinct()
-    old = state.join(touched, "customer_id", "left_semi")
-    kept = state.join(touched, "customer_id", "left_anti")
-    old_iv = old.select(
+    old = state.join(touched, "customer_id", "left_semi").select(
         "customer_id",
         F.unix_micros("session_start").alias("_s"),
         F.unix_micros("session_end").alias("_e"),
         "spend",
         "orders",
+        F.struct(*SESSION_COLS[1:]).alias("session"),
     )
-    merged = merge_intervals(old_iv.unionByName(points), gap_us)
-    upserts = merged.join(old, SESSION_COLS, "left_anti").withColumn("change", F.lit("upsert"))
-    deletes = old.join(merged, SESSION_COLS, "left_anti").withColumn("change", F.lit("delete"))
-    return kept.unionByName(merged), upserts.unionByName(deletes)
+    kept = state.join(touched, "customer_id", "left_anti").withColumn("merged", F.lit(None).cast(f"array<{_SESSION}>"))
+    return kept.unionByName(merge_intervals(old.unionByName(points), gap_us))
+
+
+def session_changes(sessions: DataFrame) -> DataFrame:
+    """Upserts and deletes of one load, from its :func:`next_sessions`."""
+    now = F.struct(*SESSION_COLS[1:])
+    upsert = F.filter(F.array(F.struct(now.alias("s"), F.lit("upsert").alias("change"))), lambda c: ~F.array_contains("merged", c["s"]))
+    gone = F.filter("merged", lambda s: s != now)
+    deletes = F.transform(gone, lambda s: F.struct(s.alias("s"), F.lit("delete").alias("change")))
+    changes = sessions.filter("merged IS NOT NULL").select("customer_id", F.explode(F.concat(upsert, deletes)).alias("_c"))
+    return changes.select("customer_id", "_c.s.*", "_c.change")
+
+
+def stitch(state: DataFrame, new_events: DataFrame, gap: str = "5 minutes") -> tuple[DataFrame, DataFrame]:
+    """Apply one load of placed events to the session table.
+
+    Returns ``(new_state, changes)``.  ``changes`` has the session columns
+    plus ``change``: ``upsert`` for a new or grown session, ``delete`` for
+    every session that was replaced.  A session is identified by customer,
+    start and end, so a grown session retracts its earlier extent.
+    """
+    sessions = next_sessions(state, new_events, gap)
+    return sessions.select(*SESSION_COLS), session_changes(sessions)
 
 
 def replay(placed: DataFrame, out: str, gap: str = "5 minutes", loads: int = 4) -> DataFrame:
@@ -84,14 +111,13 @@ def replay(placed: DataFrame, out: str, gap: str = "5 minutes", loads: int = 4)
     The log is cut into ``loads`` consecutive offset ranges (the same range
     in every partition, as a stream source reading a bounded number of
     offsets per trigger would), and the loads are applied in order with
-    :func:`stitch`.  Records that arrived late land in a later load than
+    :func:`next_sessions`.  Records that arrived late land in a later load than
     their neighbours in time, which is what makes sessions merge.  The
     session table after each load and each load's changes are written under
     ``out`` (a fresh folder in shared storage), keeping lineage one step
     long.  Changes carry ``load_no``.
     """
     spark = placed.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     top = placed.agg(F.max("offset").alias("m")).first()["m"]
     if top is None:
         return spark.createDataFrame([], SESSION_SCHEMA + ", change string, load_no int")
@@ -99,8 +125,9 @@ def replay(placed: DataFrame, out: str, gap: str = "5 minutes", loads: int = 4)
     rows = placed.select("customer_id", "event_time", "total_amount", F.floor(F.col("offset") / F.lit(width)).cast("int").alias("_load"))
     state = spark.createDataFrame([], SESSION_SCHEMA)
     for load in range(loads):
-        new_state, change = stitch(state, rows.filter(F.col("_load") == F.lit(load)), gap)
-        change.withColumn("load_no", F.lit(load)).write.mode("append").parquet(f"{out}/changes")
-        new_state.repartition(parts, "customer_id").write.mode("errorifexists").parquet(f"{out}/state/{load}")
-        state = spark.read.parquet(f"{out}/state/{load}")
+        stitched = next_sessions(state, rows.filter(F.col("_load") == F.lit(load)), gap)
+        stitched.write.mode("errorifexists").parquet(f"{out}/state/{load}")
+        stitched = spark.read.parquet(f"{out}/state/{load}")
+        session_changes(stitched).withColumn("load_no", F.lit(load)).write.mode("append").parquet(f"{out}/changes")
+        state = stitched.select(*SESSION_COLS)
     return spark.read.parquet(f"{out}/changes")

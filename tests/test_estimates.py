@@ -136,6 +136,41 @@ def test_session_stitch_retracts_bridged_sessions(spark):
     assert (merged.spend, merged.orders) == (Decimal("13.00"), 3)
 
 
+def test_session_stitch_load_by_load(spark, tmp_path):
+    # Made-up orders of a few customers; each offset range brings some that are older than what came before.
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from plateflow import schemas as S
+    from plateflow.streaming.stitching import merge_sessions
+
+    rnd, start, rows = random.Random(5), dt.datetime(2026, 3, 2), []
+    for offset in range(400):
+        t = start + dt.timedelta(seconds=30 * rnd.randrange(60 + offset))
+        rows.append(("k", t, 0, offset, f"o{offset}", f"c{rnd.randrange(8)}", "r", [], Decimal(rnd.randrange(900)) / 100, t))
+    live, expected = {}, set()
+    for load in range(4):
+        for customer in {r[5] for r in rows[load * 100 : load * 100 + 100]}:
+            points = [((r[1] - start) // dt.timedelta(microseconds=1), r[8]) for r in rows[load * 100 : load * 100 + 100] if r[5] == customer]
+            before = live.get(customer, [])
+            live[customer] = merge_sessions(before, points, 300_000_000)
+            expected |= {(customer, *s, "upsert", load) for s in set(live[customer]) - set(before)}
+            expected |= {(customer, *s, "delete", load) for s in set(before) - set(live[customer])}
+
+    found = sessions.replay(spark.createDataFrame(rows, S.PLACED), str(tmp_path / "out"))
+    base = F.unix_micros(F.lit(start))
+    found = found.withColumns({c: F.unix_micros(c) - base for c in ("session_start", "session_end")}).collect()
+    assert len(found) == len(expected)
+    assert {tuple(r) for r in found} == expected
+
+
+def test_session_merge_needs_no_join(spark, capsys):
+    columns = "customer_id string, _s long, _e long, spend decimal(28,2), orders long, session " + sessions._SESSION
+    sessions.merge_intervals(spark.createDataFrame([], columns), 300_000_000).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_cancellation_model_beats_base_rate(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
